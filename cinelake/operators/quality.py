@@ -364,3 +364,21 @@ def unrated_films(attached: DataFrame) -> DataFrame:
         .otherwise("incomplete_catalogue")
     )
     return attached.where(blended_rating().isNull()).select("imdb_id", "title", reason.alias("reason"))
+
+
+def same_rows_report(table_name: str, original: DataFrame, read_back: DataFrame) -> DataFrame:
+    """One row: rows read back and whether both sides hold the same multiset.
+
+    Multiset equality is two ``exceptAll`` differences (repeats counted,
+    nulls equal), each a shuffle on all columns; nothing is collected.
+    """
+    pairs = (
+        read_back.agg(F.count(F.lit(1)).alias("value")).select(F.lit("rows").alias("metric"), "value")
+        .unionByName(original.exceptAll(read_back).agg(F.count(F.lit(1)).alias("value"))
+                     .select(F.lit("missing").alias("metric"), "value"))
+        .unionByName(read_back.exceptAll(original).agg(F.count(F.lit(1)).alias("value"))
+                     .select(F.lit("extra").alias("metric"), "value"))
+    )
+    one = _fold(pairs, ["rows", "missing", "extra"])
+    return one.select(F.lit(table_name).alias("table_name"), "rows",
+                      ((F.col("missing") == 0) & (F.col("extra") == 0)).alias("identical"))

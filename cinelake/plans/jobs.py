@@ -421,3 +421,26 @@ def model_sql(spark: SparkSession, source_dir: str, sql: str = DEFAULT_MODEL_SQL
     """Run SQL text against the six model tables registered as views."""
     register_model_views(spark, model.build_film_model(open_sources(spark, source_dir)))
     return spark.sql(sql)
+
+
+# --- writes and refreshes -------------------------------------------------
+
+def build_film_model(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Read, build, check and write the six model tables; rows written per table."""
+    from cinelake.plans.build import build_film_model_job
+
+    return build_film_model_job(spark, source_dir, output_root)
+
+
+def write_movie_by_year(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write movie partitioned by release year; rows written per partition."""
+    from cinelake.plans.build import write_movie_by_year_job
+
+    return write_movie_by_year_job(spark, source_dir, output_path)
+
+
+def incremental_rating_refresh(spark: SparkSession, source_dir: str, state_root: str | None = None) -> DataFrame:
+    """Merge site ratings day by day into kept state and re-blend."""
+    from cinelake.plans.refresh import incremental_rating_refresh_job
+
+    return incremental_rating_refresh_job(spark, source_dir, state_root)
