@@ -444,3 +444,26 @@ def incremental_rating_refresh(spark: SparkSession, source_dir: str, state_root:
     from cinelake.plans.refresh import incremental_rating_refresh_job
 
     return incremental_rating_refresh_job(spark, source_dir, state_root)
+
+
+# --- streams --------------------------------------------------------------
+
+def streaming_rating_rollup(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per-film rating rollup kept up to date from the ratings stream."""
+    from cinelake.streaming.ratings import streaming_rating_rollup_job
+
+    return streaming_rating_rollup_job(spark, source_dir, work_dir)
+
+
+def streaming_usertag_append(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """User tags re-keyed and appended as the tag stream arrives."""
+    from cinelake.streaming.usertag import streaming_usertag_append_job
+
+    return streaming_usertag_append_job(spark, source_dir, work_dir)
+
+
+def watermarked_daily_rating_counts(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per-day rating counts from the stream, closed after a lateness allowance."""
+    from cinelake.streaming.ratings import watermarked_daily_rating_counts_job
+
+    return watermarked_daily_rating_counts_job(spark, source_dir, work_dir)

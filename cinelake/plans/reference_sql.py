@@ -600,14 +600,3 @@ SELECT release_year, count(*) AS rows FROM movie GROUP BY release_year
 
 INCREMENTAL_RATING_REFRESH = _with(_MOVIE_CTE) + "SELECT imdb_id, average_rating FROM movie"
 
-
-def _roundtrip(tables: list[str]) -> str:
-    return "\nUNION ALL\n".join(
-        f"SELECT '{t}' AS table_name, count(*) AS rows, true AS identical FROM {t}" for t in tables
-    )
-
-
-TSV_SOURCE_ROUNDTRIP = _roundtrip(["title_basics", "title_ratings", "name_basics", "title_principals", "title_crew"])
-
-CSV_SOURCE_ROUNDTRIP = _roundtrip(["ml_movies", "ml_links", "ml_ratings", "ml_tags", "genome_tags",
-                                   "genome_scores"])
