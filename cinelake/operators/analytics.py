@@ -299,10 +299,17 @@ def trending_films(ml_ratings: DataFrame, ml_movies: DataFrame, days: int = 7, k
     )
 
 
-def is_film_title(title_basics: DataFrame) -> DataFrame:
-    """Digit-only ids of catalogue films."""
-    from cinelake.functions import digits_only
+def director_year_ratings(castcrew: DataFrame, movie: DataFrame) -> DataFrame:
+    """Per director and release year: rated films and their mean rating.
 
-    return title_basics.where(F.col("title_type") == FILM_TYPE).select(
-        digits_only("tconst").alias("imdb_id")
-    ).distinct()
+    Director films are the distinct (name_id, imdb_id, release_year,
+    average_rating) combinations of director credits on rated films, so a
+    person credited twice on one film counts once; years compare as text.
+    """
+    rated = movie.where(F.col("average_rating").isNotNull()).select("imdb_id", "release_year", "average_rating")
+    directors = castcrew.where(F.col("category") == "director").select("name_id", "imdb_id")
+    combos = directors.join(rated, "imdb_id", "inner").distinct()
+    return combos.groupBy("name_id", "release_year").agg(
+        F.countDistinct("imdb_id").alias("films"),
+        F.avg("average_rating").alias("mean_rating"),
+    )

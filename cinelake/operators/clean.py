@@ -28,11 +28,6 @@ def filter_films(title_basics: DataFrame) -> DataFrame:
     return title_basics.where(F.col("title_type") == FILM_TYPE)
 
 
-def with_digit_id(df: DataFrame, source: str, target: str | None = None) -> DataFrame:
-    """Replace (or add, with ``target``) a digit-only form of an id column."""
-    return df.withColumn(target or source, digits_only(source))
-
-
 def normalize_title_ids(df: DataFrame, source_table: str) -> DataFrame:
     """Distinct ``tconst`` values of one table with their digit-only form."""
     return (

@@ -382,3 +382,38 @@ def same_rows_report(table_name: str, original: DataFrame, read_back: DataFrame)
     one = _fold(pairs, ["rows", "missing", "extra"])
     return one.select(F.lit(table_name).alias("table_name"), "rows",
                       ((F.col("missing") == 0) & (F.col("extra") == 0)).alias("identical"))
+
+
+def genre_case_variants(moviegenre: DataFrame) -> DataFrame:
+    """Genre values that collide once case and edge spaces are ignored.
+
+    The model keeps genres exactly as each source writes them, so ``Drama``,
+    `` Drama`` and ``drama`` are three genres. This report lists every group
+    of such variants (more than one exact spelling per folded form), with
+    the number of distinct films each spelling is attached to, to review
+    before any folding is introduced.
+    """
+    folded = moviegenre.where(F.col("genre").isNotNull()).withColumn(
+        "folded_genre", F.lower(F.trim(F.col("genre"))))
+    spellings = folded.groupBy("folded_genre", "genre").agg(F.countDistinct("imdb_id").alias("films"))
+    groups = spellings.groupBy("folded_genre").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return spellings.join(groups.select("folded_genre"), "folded_genre", "left_semi").select(
+        "folded_genre", "genre", "films")
+
+
+def tag_case_variants(usertag: DataFrame) -> DataFrame:
+    """User tags that differ only in letter case or spacing.
+
+    The folded form lower-cases the tag, collapses runs of spaces and trims
+    the ends. One row per folded form with more than one exact spelling:
+    how many spellings, tag rows and distinct catalogue ids it covers.
+    """
+    folded = usertag.where(F.col("tag").isNotNull()).withColumn(
+        "folded_tag", F.lower(F.trim(F.regexp_replace(F.col("tag"), " +", " "))))
+    return (
+        folded.groupBy("folded_tag").agg(
+            F.countDistinct("tag").alias("variants"),
+            F.count(F.lit(1)).alias("tag_rows"),
+            F.countDistinct("imdb_id").alias("films"),
+        ).where(F.col("variants") > 1)
+    )

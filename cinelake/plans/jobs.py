@@ -467,3 +467,21 @@ def watermarked_daily_rating_counts(spark: SparkSession, source_dir: str, work_d
     from cinelake.streaming.ratings import watermarked_daily_rating_counts_job
 
     return watermarked_daily_rating_counts_job(spark, source_dir, work_dir)
+
+
+# --- further audits and analyses -------------------------------------------
+
+def genre_case_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model genres that differ only in case or edge spaces."""
+    return quality.genre_case_variants(_moviegenre(open_sources(spark, source_dir)))
+
+
+def tag_case_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User tags that differ only in case or spacing."""
+    return quality.tag_case_variants(_usertag(open_sources(spark, source_dir)))
+
+
+def director_year_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per director and release year: rated films and mean rating."""
+    s = open_sources(spark, source_dir)
+    return analytics.director_year_ratings(_castcrew(s), _movie(s))

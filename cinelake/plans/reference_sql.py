@@ -148,8 +148,6 @@ def _with(*ctes: str) -> str:
     return "WITH " + ",".join(c.strip("\n") for c in ctes) + "\n"
 
 
-MOVIE_ROWS = ["imdb_id", "title", "release_year", "length_minutes", "is_adult", "average_rating"]
-
 FILTER_FILMS = "SELECT * FROM title_basics WHERE title_type = 'movie'"
 
 NORMALIZE_TITLE_IDS = "\nUNION ALL\n".join(
@@ -600,3 +598,29 @@ SELECT release_year, count(*) AS rows FROM movie GROUP BY release_year
 
 INCREMENTAL_RATING_REFRESH = _with(_MOVIE_CTE) + "SELECT imdb_id, average_rating FROM movie"
 
+
+GENRE_CASE_VARIANTS = _with(_GENRE_CTES) + """,
+spellings AS (
+    SELECT lower(trim(genre)) AS folded_genre, genre, count(DISTINCT imdb_id) AS films
+    FROM moviegenre WHERE genre IS NOT NULL GROUP BY 1, 2
+)
+SELECT folded_genre, genre, films FROM spellings
+WHERE folded_genre IN (SELECT folded_genre FROM spellings GROUP BY folded_genre HAVING count(*) > 1)
+"""
+
+TAG_CASE_VARIANTS = _with(_USERTAG_CTE) + """
+SELECT lower(trim(regexp_replace(tag, ' +', ' ', 'g'))) AS folded_tag, count(DISTINCT tag) AS variants,
+       count(*) AS tag_rows, count(DISTINCT imdb_id) AS films
+FROM usertag WHERE tag IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT tag) > 1
+"""
+
+DIRECTOR_YEAR_RATINGS = _with(_MOVIE_CTE, _CASTCREW_CTE) + """,
+combos AS (
+    SELECT DISTINCT c.name_id, c.imdb_id, m.release_year, m.average_rating
+    FROM castcrew c JOIN movie m ON c.imdb_id = m.imdb_id
+    WHERE c.category = 'director' AND m.average_rating IS NOT NULL
+)
+SELECT name_id, release_year, count(DISTINCT imdb_id) AS films, avg(average_rating) AS mean_rating
+FROM combos GROUP BY name_id, release_year
+"""

@@ -38,10 +38,6 @@ from cinelake.session import checkpoint_root, new_work_dir
 from cinelake.sources import Sources
 
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    checkpoint_root(spark)
-
-
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` in place, even if ``df`` was read from it.
 
@@ -49,7 +45,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     and drops the lineage back to ``path``; the overwrite then reads only
     the checkpointed copy.
     """
-    _ensure_checkpoint_dir(df.sparkSession)
+    checkpoint_root(df.sparkSession)
     frozen = df.checkpoint(eager=True)
     frozen.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -213,12 +213,3 @@ class Sources:
         if table not in self.frames:
             self.frames[table] = conform(self.raw(table), table)
         return self.frames[table]
-
-    def has(self, table: str) -> bool:
-        if table in self.frames:
-            return True
-        try:
-            self.raw(table)
-            return True
-        except Exception:
-            return False

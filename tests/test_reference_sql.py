@@ -74,6 +74,9 @@ CASES = [
     (jobs.trending_films, ref.TRENDING_FILMS),
     (jobs.source_column_profile, ref.SOURCE_COLUMN_PROFILE),
     (jobs.source_schema_check, ref.SOURCE_SCHEMA_CHECK),
+    (jobs.genre_case_variants, ref.GENRE_CASE_VARIANTS),
+    (jobs.tag_case_variants, ref.TAG_CASE_VARIANTS),
+    (jobs.director_year_ratings, ref.DIRECTOR_YEAR_RATINGS),
 ]
 
 
