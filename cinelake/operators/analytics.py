@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cinelake.functions import exact_integer, round_half_up_ratio
+from cinelake.functions import SENTINEL, exact_integer, round_half_up_ratio
 from cinelake.operators.clean import FILM_TYPE
 
 
@@ -239,17 +239,22 @@ def film_tag_profile(usertag: DataFrame) -> DataFrame:
     )
 
 
-def moviegenre_provenance(moviegenre: DataFrame, catalogue_rows: DataFrame, site_rows: DataFrame) -> DataFrame:
-    """For each model genre pair, whether the catalogue and/or site gave it."""
-    cat = catalogue_rows.select("imdb_id", "genre").distinct().withColumn("in_catalogue", F.lit(True))
-    site = site_rows.select("imdb_id", "genre").distinct().withColumn("in_site", F.lit(True))
-    keys = [moviegenre.imdb_id.eqNullSafe(cat.imdb_id), moviegenre.genre.eqNullSafe(cat.genre)]
-    with_cat = moviegenre.join(cat, keys, "left").select(moviegenre.imdb_id, moviegenre.genre, "in_catalogue")
-    keys = [with_cat.imdb_id.eqNullSafe(site.imdb_id), with_cat.genre.eqNullSafe(site.genre)]
-    return with_cat.join(site, keys, "left").select(
-        with_cat.imdb_id, with_cat.genre,
-        F.coalesce(F.col("in_catalogue"), F.lit(False)).alias("in_catalogue"),
-        F.coalesce(F.col("in_site"), F.lit(False)).alias("in_site"),
+def moviegenre_provenance(catalogue_rows: DataFrame, site_rows: DataFrame) -> DataFrame:
+    """For each model genre pair, whether the catalogue and/or the site gave it.
+
+    Both sources' genre rows are tagged with their origin, unioned and
+    grouped once by (imdb_id, genre): the groups are exactly the model's
+    distinct pairs (after dropping the sentinel), and the flags record which
+    side contributed, with no join back to the model table.
+    """
+    tagged = (
+        catalogue_rows.select("imdb_id", "genre", F.lit(True).alias("c"), F.lit(False).alias("s"))
+        .unionByName(site_rows.select("imdb_id", "genre", F.lit(False).alias("c"), F.lit(True).alias("s")))
+    )
+    return (
+        tagged.where(F.col("genre") != SENTINEL)
+        .groupBy("imdb_id", "genre")
+        .agg(F.bool_or("c").alias("in_catalogue"), F.bool_or("s").alias("in_site"))
     )
 
 

@@ -84,11 +84,11 @@ def build_usertag(ml_tags: DataFrame, ml_links: DataFrame) -> DataFrame:
 def build_genometag(genome_scores: DataFrame, genome_tags: DataFrame, ml_links: DataFrame) -> DataFrame:
     """Tag relevance re-keyed to catalogue ids and tag names; no threshold.
 
-    The tag dictionary has a fixed size (one row per relevance tag, 1,128
-    in the published data) and is broadcast; scores and links are joined by
-    whatever strategy Spark picks from their sizes.
+    The tag dictionary is tiny (one row per relevance tag), so Spark's
+    size check broadcasts it; scores and links are joined by whatever
+    strategy Spark picks from their measured sizes.
     """
-    tags = F.broadcast(genome_tags.select("tag_id", "tag"))
+    tags = genome_tags.select("tag_id", "tag")
     scored = genome_scores.select("movie_id", "tag_id", "relevance").join(tags, "tag_id", "inner")
     return scored.join(ml_links.select("movie_id", "imdb_id"), "movie_id", "inner").select(
         "imdb_id", "tag", F.col("relevance").cast("float").alias("relevance")

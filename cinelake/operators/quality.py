@@ -330,7 +330,7 @@ def crosswalk_dropped_rows(ml_tags: DataFrame, genome_scores: DataFrame, genome_
                            ml_movies: DataFrame, ml_links: DataFrame) -> DataFrame:
     """Site rows that the crosswalk joins drop, by table and reason."""
     linked = ml_links.select("movie_id").distinct().withColumn("linked", F.lit(True))
-    known_tags = F.broadcast(genome_tags.select("tag_id").distinct().withColumn("known", F.lit(True)))
+    known_tags = genome_tags.select("tag_id").distinct().withColumn("known", F.lit(True))
 
     def unlinked(df: DataFrame) -> DataFrame:
         return df.select("movie_id").join(linked, "movie_id", "left")

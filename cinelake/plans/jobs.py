@@ -314,8 +314,7 @@ def moviegenre_provenance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which source supplied each film and genre pair."""
     s = open_sources(spark, source_dir)
     return analytics.moviegenre_provenance(
-        _moviegenre(s), clean.imdb_genre_rows(s["title_basics"]),
-        clean.ml_genre_rows(s["ml_movies"], s["ml_links"]))
+        clean.imdb_genre_rows(s["title_basics"]), clean.ml_genre_rows(s["ml_movies"], s["ml_links"]))
 
 
 # --- checks and audits ----------------------------------------------------
