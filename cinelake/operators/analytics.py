@@ -318,3 +318,25 @@ def director_year_ratings(castcrew: DataFrame, movie: DataFrame) -> DataFrame:
         F.countDistinct("imdb_id").alias("films"),
         F.avg("average_rating").alias("mean_rating"),
     )
+
+
+def point_lookup(df: DataFrame, **equalities) -> DataFrame:
+    """The first row matching every ``column=value`` equality (at most one row).
+
+    Equalities become ordinary filters, so Parquet sources push them to the
+    scan and Spark stops reading once a match is found.
+    """
+    cond = F.lit(True)
+    for column, value in equalities.items():
+        cond = cond & (F.col(column) == value)
+    return df.where(cond).limit(1)
+
+
+def value_domain(df: DataFrame, column: str) -> DataFrame:
+    """Distinct values of one column (null a value of its own) with row counts."""
+    return df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def preview(df: DataFrame, n: int, key: str) -> DataFrame:
+    """The n rows with the smallest ``key``: a deterministic first look."""
+    return df.orderBy(F.asc(key)).limit(n)

@@ -53,6 +53,28 @@ def write_model(film_model: FilmModel, output_root: str, partitions: int = DEFAU
         df.write.mode("overwrite").parquet(table_path(output_root, table))
 
 
+def read_model_table(spark: SparkSession, output_root: str, table: str) -> DataFrame:
+    """Read one written model table back from ``<output_root>/<table>.parquet``."""
+    return spark.read.parquet(table_path(output_root, table))
+
+
+def write_model_bucketed(film_model: FilmModel, database: str, buckets: int,
+                         tables: list[str] | None = None) -> None:
+    """Save the model as bucketed catalog tables for shuffle-free key joins.
+
+    Plain Parquet forgets how rows were partitioned, so joining two tables
+    read back shuffles both. Tables bucketed and sorted on the same key
+    with the same bucket count join bucket by bucket with no exchange.
+    ``castcrew`` is bucketed on ``imdb_id`` so it meets ``movie`` directly.
+    """
+    spark = film_model.movie.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for table in tables or MODEL_TABLES:
+        key = LAYOUT_KEYS[table][0]
+        (getattr(film_model, table).write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+         .saveAsTable(f"{database}.{table}"))
+
+
 def written_counts(spark: SparkSession, output_root: str, tables: list[str] | None = None) -> DataFrame:
     """Row counts of the written tables, read back from their Parquet files."""
     parts = [

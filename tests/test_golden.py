@@ -173,6 +173,21 @@ def test_failed_gate_raises_and_writes_nothing(spark, scratch):
     assert not os.path.exists(out)
 
 
+def test_failed_gate_leaves_existing_output_untouched(spark, scratch):
+    good, bad, out = (os.path.join(scratch, p) for p in ("good", "bad", "out"))
+    os.makedirs(good)
+    write_dumps(good, CATALOGUE, SITE)
+    run_build(Sources(spark, good, fmt="dumps"), out)
+    before = {t: sorted(os.listdir(os.path.join(out, t))) for t in os.listdir(out)}
+    catalogue = {k: list(v) for k, v in CATALOGUE.items()}
+    catalogue["name.basics.tsv.gz"].append("nm0000003\tLee Unknown\t\\N\t\\N")
+    os.makedirs(bad)
+    write_dumps(bad, catalogue, SITE)
+    with pytest.raises(QualityGateError, match="name_unique_key"):
+        run_build(Sources(spark, bad, fmt="dumps"), out)
+    assert {t: sorted(os.listdir(os.path.join(out, t))) for t in os.listdir(out)} == before
+
+
 def test_enforce_gate_names_first_failure(golden):
     model = build_film_model(golden)
     doubled = model.name.unionByName(model.name)
