@@ -22,7 +22,7 @@ TRAILING_YEAR = r"\(([0-9]{4})\)\s*$"
 
 #: A whole number as the catalogue writes it: ASCII digits with an optional
 #: leading minus.
-WHOLE_NUMBER = r"^-?[0-9]+$"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
 
 SECONDS_PER_DAY = 86400
 

@@ -62,7 +62,7 @@ def test_split_literal(spark, value, delimiter, expected):
 
 
 @pytest.mark.parametrize("value,expected", [
-    ("2017", 2017), ("-5", -5), ("\\N", None), ("", None), (" 12", None), ("7.0", None),
+    ("2017", 2017), ("-5", -5), ("\\N", None), ("", None), (" 12", None), ("7.0", None), ("2017\n", None),
     ("99999999999", None), (None, None),
 ])
 def test_whole_number(spark, value, expected):
