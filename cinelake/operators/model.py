@@ -21,14 +21,16 @@ from cinelake.sources.tables import Sources
 
 MODEL_TABLES = ["movie", "moviegenre", "name", "castcrew", "usertag", "genometag"]
 
-#: Keys each model table is clustered on when written.
+#: Keys each model table is clustered on when written: the table's key
+#: first, then columns that split a hot key (a film tagged or credited far
+#: more than others) over several range partitions.
 LAYOUT_KEYS = {
     "movie": ["imdb_id"],
-    "moviegenre": ["imdb_id"],
+    "moviegenre": ["imdb_id", "genre"],
     "name": ["name_id"],
-    "castcrew": ["imdb_id", "name_id"],
-    "usertag": ["imdb_id"],
-    "genometag": ["imdb_id"],
+    "castcrew": ["imdb_id", "name_id", "category"],
+    "usertag": ["imdb_id", "timestamp", "tag"],
+    "genometag": ["imdb_id", "tag"],
 }
 
 

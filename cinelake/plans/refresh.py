@@ -227,8 +227,14 @@ def merge_title_snapshot(movie: DataFrame, sources: Sources) -> DataFrame:
     s = sources
     from cinelake.operators.ratings import rating_state
 
+    # Only the site films linked to changed or new films need their ratings
+    # rolled up; the rest of the ratings table is skipped before aggregating.
+    changed_ids = changed_or_new.select(F.regexp_replace("tconst", "[^0-9]", "").alias("imdb_id")).distinct()
+    links = s["ml_links"].select("movie_id", "imdb_id")
+    needed_sites = links.join(changed_ids, "imdb_id", "left_semi").select("movie_id").distinct()
+    ratings = s["ml_ratings"].join(needed_sites, "movie_id", "left_semi")
     rebuilt = blend_ratings(attach_ratings_detail(
-        changed_or_new, s["title_ratings"], s["ml_links"], s["ml_movies"], rating_state(s["ml_ratings"])))
+        changed_or_new, s["title_ratings"], s["ml_links"], s["ml_movies"], rating_state(ratings)))
     return kept.select(*MOVIE_COLUMNS).unionByName(rebuilt.select(*MOVIE_COLUMNS))
 
 

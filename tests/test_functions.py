@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cinelake.functions import (
@@ -104,3 +106,23 @@ def test_utc_day_ignores_session_zone(spark):
         assert one(spark, utc_day, 86400, "bigint") == datetime.date(1970, 1, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+# Made-up id text for the test: ASCII and non-ASCII digits mixed with letters.
+ID_TEXT = st.text(alphabet=st.sampled_from(list("tnm0123456789٣٤५६ x-_")), max_size=14)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(ID_TEXT, min_size=1, max_size=50))
+def test_digits_only_matches_brute_force(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r.d for r in df.select(digits_only("v").alias("d")).collect()]
+    assert got == ["".join(ch for ch in v if ch in "0123456789") for v in values]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(list("ab|, ")), max_size=10), min_size=1, max_size=30))
+def test_split_literal_matches_python_split(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r.s for r in df.select(split_literal("v", "|").alias("s")).collect()]
+    assert got == [v.split("|") for v in values]
