@@ -403,7 +403,7 @@ def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 #: The query run by :func:`model_sql` when no text is given: mean rating of
 #: each genre's films, best first.
 DEFAULT_MODEL_SQL = """
-SELECT g.genre, count(*) AS films, round(avg(m.average_rating), 2) AS avg_rating
+SELECT g.genre, count(*) AS films, avg(m.average_rating) AS avg_rating
 FROM movie m JOIN moviegenre g ON m.imdb_id = g.imdb_id
 GROUP BY g.genre
 ORDER BY avg_rating DESC NULLS LAST, g.genre
