@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cinelake.functions import SENTINEL, exact_integer, round_half_up_ratio
-from cinelake.operators.clean import FILM_TYPE
+from cinelake.functions import SENTINEL, exact_integer, round_half_up_ratio, utc_day
 
 
 def top_films_of_year(movie: DataFrame, year: str = "2017", k: int = 100) -> DataFrame:
@@ -274,8 +273,6 @@ def rating_source_comparison(attached: DataFrame) -> DataFrame:
 
 def daily_rating_counts(ml_ratings: DataFrame) -> DataFrame:
     """Per UTC day of ``rated_at``: rows, non-null ratings, distinct films."""
-    from cinelake.functions import utc_day
-
     return ml_ratings.groupBy(utc_day("rated_at").alias("day")).agg(
         F.count(F.lit(1)).alias("ratings"),
         F.count("rating").alias("rated"),
@@ -340,3 +337,40 @@ def value_domain(df: DataFrame, column: str) -> DataFrame:
 def preview(df: DataFrame, n: int, key: str) -> DataFrame:
     """The n rows with the smallest ``key``: a deterministic first look."""
     return df.orderBy(F.asc(key)).limit(n)
+
+
+def user_rating_profile(ml_ratings: DataFrame) -> DataFrame:
+    """Per site user: rating rows, rated films, mean rating, first and last time.
+
+    A few users rate far more than others; every measure is an aggregate
+    that Spark combines map-side, and distinct films are a two-level
+    aggregation, so a heavy user never lands whole in one task's memory.
+    """
+    return ml_ratings.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.countDistinct("movie_id").alias("films"),
+        F.avg("rating").alias("mean_rating"),
+        F.min("rated_at").alias("first_rated"),
+        F.max("rated_at").alias("last_rated"),
+    )
+
+
+def popular_films(attached: DataFrame, k: int = 100) -> DataFrame:
+    """The k films with the most votes over both sources (catalogue votes plus site rows).
+
+    A missing count counts as zero; films with no votes at all are left out.
+    Ties break on ``imdb_id``.
+    """
+    votes = F.coalesce(F.col("imdb_num_ratings").cast("bigint"), F.lit(0)) + \
+        F.coalesce(F.col("ml_num_ratings").cast("bigint"), F.lit(0))
+    return (
+        attached.select("imdb_id", "title", votes.alias("votes"))
+        .where(F.col("votes") > 0)
+        .orderBy(F.desc("votes"), F.asc("imdb_id"))
+        .limit(k)
+    )
+
+
+def film_rating_histogram(ml_ratings: DataFrame) -> DataFrame:
+    """Per site film and rating value: how many rows gave that rating (nulls a value)."""
+    return ml_ratings.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("rows"))

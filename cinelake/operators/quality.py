@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions import SENTINEL, digits_only, split_literal, trailing_year
 from cinelake.operators.clean import FILM_TYPE, filter_films
+from cinelake.operators.ratings import blend_branch, blended_rating
 
 
 class QualityGateError(ValueError):
@@ -266,8 +267,6 @@ def link_fanout_report(ml_links: DataFrame, title_basics: DataFrame) -> DataFram
 
 def rating_blend_branches(attached: DataFrame) -> DataFrame:
     """Rows per blend branch, all four branches listed (0 when none)."""
-    from cinelake.operators.ratings import blend_branch
-
     branch = blend_branch()
     names = ["both", "catalogue_only", "site_only", "neither"]
     counts = attached.agg(*[F.count_if(branch == b).alias(b) for b in names])
@@ -354,8 +353,6 @@ def crosswalk_dropped_rows(ml_tags: DataFrame, genome_scores: DataFrame, genome_
 
 def unrated_films(attached: DataFrame) -> DataFrame:
     """Films whose blended rating is null, with the reason the blend gave none."""
-    from cinelake.operators.ratings import blended_rating
-
     a, v = F.col("imdb_avg_rating"), F.col("imdb_num_ratings")
     m, n = F.col("ml_avg_rating"), F.col("ml_num_ratings")
     reason = (

@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators.model import LAYOUT_KEYS, MODEL_TABLES, FilmModel, build_film_model
+from cinelake.operators.model import LAYOUT_KEYS, MODEL_TABLES, FilmModel, build_film_model, movie_table
 from cinelake.operators.quality import enforce_gate, quality_gate
 from cinelake.session import new_work_dir
 from cinelake.sources import Sources, require_source_columns
@@ -144,8 +144,6 @@ def read_movie_by_year(spark: SparkSession, output_path: str) -> DataFrame:
 
 def write_movie_by_year_job(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the movie table by release year; return rows per partition."""
-    from cinelake.operators.model import movie_table
-
     path = output_path or new_work_dir(spark, "movie-by-year")
     write_movie_by_year(movie_table(Sources(spark, source_dir)), path)
     return read_movie_by_year(spark, path).groupBy("release_year").agg(F.count(F.lit(1)).alias("rows"))

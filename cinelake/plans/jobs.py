@@ -13,7 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.operators import analytics, approx, clean, model, quality, ratings
-from cinelake.sources import Sources, source_schema_check as _schema_check
+from cinelake.plans.build import build_film_model_job, write_movie_by_year_job
+from cinelake.plans.refresh import incremental_rating_refresh_job
+from cinelake.sources import Sources
+from cinelake.sources import source_schema_check as _schema_check
+from cinelake.streaming.ratings import streaming_rating_rollup_job, watermarked_daily_rating_counts_job
+from cinelake.streaming.usertag import streaming_usertag_append_job
 
 
 def open_sources(spark: SparkSession, source_dir: str) -> Sources:
@@ -426,22 +431,16 @@ def model_sql(spark: SparkSession, source_dir: str, sql: str = DEFAULT_MODEL_SQL
 
 def build_film_model(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Read, build, check and write the six model tables; rows written per table."""
-    from cinelake.plans.build import build_film_model_job
-
     return build_film_model_job(spark, source_dir, output_root)
 
 
 def write_movie_by_year(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
     """Write movie partitioned by release year; rows written per partition."""
-    from cinelake.plans.build import write_movie_by_year_job
-
     return write_movie_by_year_job(spark, source_dir, output_path)
 
 
 def incremental_rating_refresh(spark: SparkSession, source_dir: str, state_root: str | None = None) -> DataFrame:
     """Merge site ratings day by day into kept state and re-blend."""
-    from cinelake.plans.refresh import incremental_rating_refresh_job
-
     return incremental_rating_refresh_job(spark, source_dir, state_root)
 
 
@@ -449,22 +448,16 @@ def incremental_rating_refresh(spark: SparkSession, source_dir: str, state_root:
 
 def streaming_rating_rollup(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per-film rating rollup kept up to date from the ratings stream."""
-    from cinelake.streaming.ratings import streaming_rating_rollup_job
-
     return streaming_rating_rollup_job(spark, source_dir, work_dir)
 
 
 def streaming_usertag_append(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """User tags re-keyed and appended as the tag stream arrives."""
-    from cinelake.streaming.usertag import streaming_usertag_append_job
-
     return streaming_usertag_append_job(spark, source_dir, work_dir)
 
 
 def watermarked_daily_rating_counts(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per-day rating counts from the stream, closed after a lateness allowance."""
-    from cinelake.streaming.ratings import watermarked_daily_rating_counts_job
-
     return watermarked_daily_rating_counts_job(spark, source_dir, work_dir)
 
 
@@ -484,3 +477,18 @@ def director_year_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per director and release year: rated films and mean rating."""
     s = open_sources(spark, source_dir)
     return analytics.director_year_ratings(_castcrew(s), _movie(s))
+
+
+def user_rating_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per site user: ratings, films, mean rating, first and last rating time."""
+    return analytics.user_rating_profile(open_sources(spark, source_dir)["ml_ratings"])
+
+
+def popular_films(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
+    """The k films with the most votes over both sources."""
+    return analytics.popular_films(_attached(open_sources(spark, source_dir)), k)
+
+
+def film_rating_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per site film: rows at each rating value."""
+    return analytics.film_rating_histogram(open_sources(spark, source_dir)["ml_ratings"])

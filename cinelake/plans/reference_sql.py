@@ -11,7 +11,7 @@ Exact half-up rounding is written in integer arithmetic
 
 from __future__ import annotations
 
-from cinelake.sources.tables import SOURCE_COLUMNS
+from cinelake.sources.tables import REQUIRED_COLUMNS, SOURCE_COLUMNS
 
 
 def _digits(c: str) -> str:
@@ -569,8 +569,6 @@ SOURCE_COLUMN_PROFILE = _column_profile()
 
 
 def _schema_check() -> str:
-    from cinelake.sources.tables import REQUIRED_COLUMNS
-
     values = ", ".join(f"('{t}', '{c}')" for t, cols in REQUIRED_COLUMNS.items() for c in cols)
     return f"""
 SELECT r.table_name, r.column_name,
@@ -624,3 +622,22 @@ combos AS (
 SELECT name_id, release_year, count(DISTINCT imdb_id) AS films, avg(average_rating) AS mean_rating
 FROM combos GROUP BY name_id, release_year
 """
+
+USER_RATING_PROFILE = """
+SELECT user_id, count(*) AS ratings, count(DISTINCT movie_id) AS films, avg(rating) AS mean_rating,
+       min(rated_at) AS first_rated, max(rated_at) AS last_rated
+FROM ml_ratings GROUP BY user_id
+"""
+
+POPULAR_FILMS = _with(_ATTACHED_CTE) + """
+SELECT imdb_id, title, votes FROM (
+    SELECT imdb_id, title,
+           coalesce(CAST(imdb_num_ratings AS BIGINT), 0) + coalesce(CAST(ml_num_ratings AS BIGINT), 0) AS votes
+    FROM attached
+) WHERE votes > 0
+ORDER BY votes DESC, imdb_id ASC LIMIT 100
+"""
+
+FILM_RATING_HISTOGRAM = """
+SELECT movie_id, rating, count(*) AS rows FROM ml_ratings GROUP BY movie_id, rating
+"""

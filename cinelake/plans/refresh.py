@@ -33,6 +33,7 @@ from cinelake.operators.ratings import (
     blend_ratings,
     movie_base,
     rating_micros,
+    rating_state,
 )
 from cinelake.session import checkpoint_root, new_work_dir
 from cinelake.sources import Sources
@@ -225,8 +226,6 @@ def merge_title_snapshot(movie: DataFrame, sources: Sources) -> DataFrame:
         F.col("title_type") == "movie"
     ).join(same, F.regexp_replace("tconst", "[^0-9]", "") == same.imdb_id, "left_anti")
     s = sources
-    from cinelake.operators.ratings import rating_state
-
     # Only the site films linked to changed or new films need their ratings
     # rolled up; the rest of the ratings table is skipped before aggregating.
     changed_ids = changed_or_new.select(F.regexp_replace("tconst", "[^0-9]", "").alias("imdb_id")).distinct()

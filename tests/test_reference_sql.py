@@ -77,6 +77,9 @@ CASES = [
     (jobs.genre_case_variants, ref.GENRE_CASE_VARIANTS),
     (jobs.tag_case_variants, ref.TAG_CASE_VARIANTS),
     (jobs.director_year_ratings, ref.DIRECTOR_YEAR_RATINGS),
+    (jobs.user_rating_profile, ref.USER_RATING_PROFILE),
+    (jobs.popular_films, ref.POPULAR_FILMS),
+    (jobs.film_rating_histogram, ref.FILM_RATING_HISTOGRAM),
 ]
 
 
