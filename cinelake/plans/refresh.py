@@ -24,6 +24,7 @@ can be overwritten safely.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cinelake.functions import utc_day
@@ -93,9 +94,11 @@ class RatingRefresh:
         """The latest committed version (one small aggregate), or None."""
         try:
             commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
-            latest = commits.agg(F.max("version")).first()[0]
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+                return None
+            raise
+        latest = commits.agg(F.max("version")).first()[0]
         return None if latest is None else int(latest)
 
     def _commit(self, version: int) -> None:

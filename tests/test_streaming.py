@@ -61,7 +61,7 @@ def test_usertag_append_survives_restart(spark, scratch):
 
 def test_watermark_closes_days_and_drops_late_rows(spark, scratch):
     day = 86400
-    # Late rows are judged by the watermark of the previous batch, so the
+    # Made-up ratings for the test. Late rows are judged by the watermark of the previous batch, so the
     # late row for day 0 arrives two batches after the watermark passed it.
     batches = [
         [(1, 10, 4.0, 0 * day + 5), (2, 11, None, 0 * day + 9), (3, 10, 3.0, 10 * day)],
