@@ -2,10 +2,11 @@
 
 Daily rating refresh
     Site ratings are kept as additive per-film state: row count, non-null
-    count and the exact rating sum, with a ledger of the UTC days already
-    applied. Each batch writes a new version of the state and of the movie
-    table and then commits it; rows of days already applied are skipped, so
-    applying a day again changes nothing, and an uncommitted version left by
+    count and the exact rating sum, with a ledger of the batches already
+    applied (by default one batch per UTC day of ``rated_at``). Each batch
+    writes a new version of the state and of the movie table and then
+    commits it; rows of batches already applied are skipped, so applying a
+    batch again changes nothing, and an uncommitted version left by
     a stopped run is rewritten by the next one. Only films linked to site
     films whose state changed are re-blended; the other movie rows are kept.
 
@@ -56,7 +57,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 # --- daily rating refresh -------------------------------------------------
 
 STATE_SCHEMA = ("kind string, movie_id bigint, ratings bigint, rated bigint, rating_micros bigint, "
-                "day date")
+                "batch string")
 COMMIT_SCHEMA = "committed boolean, version int"
 
 
@@ -67,19 +68,25 @@ def batch_state(ratings_batch: DataFrame) -> DataFrame:
         F.count("rating").alias("rated"),
         F.coalesce(F.sum(rating_micros(F.col("rating"))), F.lit(0)).cast("bigint").alias("rating_micros"),
     ).select(F.lit("film").alias("kind"), "movie_id", "ratings", "rated", "rating_micros",
-             F.lit(None).cast("date").alias("day"))
+             F.lit(None).cast("string").alias("batch"))
 
 
 class RatingRefresh:
     """Kept site-rating state and the movie table it blends into.
 
     Under ``state_root`` every applied batch creates version N: a state
-    table ``state-vN`` (per-film counts and sums, plus one ``day`` row per
-    applied UTC day) and the movie table ``movie-vN``. A version counts only
+    table ``state-vN`` (per-film counts and sums, plus one ``batch`` row per
+    applied batch id) and the movie table ``movie-vN``. A version counts only
     once its marker is written to ``commits`` (partitioned by version), so
     a run stopped part-way leaves an uncommitted version that the next run
-    simply writes again. Applying a day that the state already holds changes
-    nothing, because such rows are skipped by the day ledger.
+    simply writes again. Rows of a batch id already in the ledger are
+    skipped, so applying a batch again changes nothing.
+
+    By default a row's batch id is the UTC day of its ``rated_at``, so each
+    day of ratings is one batch. A feed that delivers late rows for old days
+    should name its own batch column (for example the arrival date), so a
+    late row is applied with the batch it arrived in instead of being taken
+    for part of a day already applied.
     """
 
     def __init__(self, sources: Sources, state_root: str):
@@ -114,9 +121,9 @@ class RatingRefresh:
         rows = self._state_rows(self._require_version())
         return rows.where(F.col("kind") == "film").select("movie_id", "ratings", "rated", "rating_micros")
 
-    def applied_days(self) -> DataFrame:
+    def applied_batches(self) -> DataFrame:
         rows = self._state_rows(self._require_version())
-        return rows.where(F.col("kind") == "day").select("day")
+        return rows.where(F.col("kind") == "batch").select("batch")
 
     def movie(self) -> DataFrame:
         return self.spark.read.parquet(self._path("movie", self._require_version()))
@@ -146,21 +153,23 @@ class RatingRefresh:
         self._commit(0)
         return 0
 
-    def apply(self, ratings_batch: DataFrame) -> int:
-        """Merge a batch of ratings (whole UTC days) and re-blend changed films.
+    def apply(self, ratings_batch: DataFrame, batch_column: str | None = None) -> int:
+        """Merge a batch of ratings and re-blend the films it changes.
 
-        Rows of days already in the state are skipped. The new per-film
-        state is the old state and the batch's partial state unioned and
-        summed per ``movie_id`` (an upsert by key, partially aggregated
-        before the shuffle). Only films linked to a site film of the batch
-        are re-blended; every other movie row is carried over unchanged.
-        Returns the new committed version.
+        Each row's batch id is ``batch_column`` (as text) or, by default, the
+        UTC day of ``rated_at``; rows of batch ids already applied are
+        skipped. The new per-film state is the old state and the batch's
+        partial state unioned and summed per ``movie_id`` (an upsert by key,
+        partially aggregated before the shuffle). Only films linked to a site
+        film of the batch are re-blended; every other movie row is carried
+        over unchanged. Returns the new committed version.
         """
         version = self._require_version()
         old = self._state_rows(version)
-        old_days = old.where(F.col("kind") == "day").select("day")
-        dated = ratings_batch.withColumn("day", utc_day("rated_at"))
-        fresh = dated.join(old_days, "day", "left_anti")
+        old_batches = old.where(F.col("kind") == "batch").select("batch")
+        batch_id = F.col(batch_column).cast("string") if batch_column else utc_day("rated_at").cast("string")
+        keyed = ratings_batch.withColumn("batch", batch_id)
+        fresh = keyed.join(old_batches, "batch", "left_anti")
         partial = batch_state(fresh)
         films_state = (
             old.where(F.col("kind") == "film").unionByName(partial)
@@ -168,14 +177,14 @@ class RatingRefresh:
                 F.sum("ratings").alias("ratings"), F.sum("rated").alias("rated"),
                 F.sum("rating_micros").alias("rating_micros"))
             .select(F.lit("film").alias("kind"), "movie_id", "ratings", "rated", "rating_micros",
-                    F.lit(None).cast("date").alias("day"))
+                    F.lit(None).cast("string").alias("batch"))
         )
-        days = old_days.unionByName(fresh.select("day")).distinct().select(
-            F.lit("day").alias("kind"), F.lit(None).cast("bigint").alias("movie_id"),
+        batches = old_batches.unionByName(fresh.select("batch")).distinct().select(
+            F.lit("batch").alias("kind"), F.lit(None).cast("bigint").alias("movie_id"),
             F.lit(None).cast("bigint").alias("ratings"), F.lit(None).cast("bigint").alias("rated"),
-            F.lit(None).cast("bigint").alias("rating_micros"), "day")
+            F.lit(None).cast("bigint").alias("rating_micros"), "batch")
         new = version + 1
-        films_state.unionByName(days).write.mode("overwrite").parquet(self._path("state", new))
+        films_state.unionByName(batches).write.mode("overwrite").parquet(self._path("state", new))
 
         state = self.spark.read.schema(STATE_SCHEMA).parquet(self._path("state", new)) \
             .where(F.col("kind") == "film").select("movie_id", "ratings", "rated", "rating_micros")

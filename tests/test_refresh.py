@@ -53,3 +53,25 @@ def test_title_merge_equals_rebuild(spark):
                                             "title_basics": earlier_titles})
     merged = merge_title_snapshot(movie_table(earlier), current)
     assert_same_rows(merged.collect(), movie_table(current).collect(), "merged movie")
+
+
+def test_arrival_batches_keep_late_rows(spark, scratch):
+    sources = Sources(spark, os.path.join(data_root(), "sf0.001"))
+    ratings = sources["ml_ratings"]
+    busy = ratings.groupBy(utc_day("rated_at").alias("d")).count().where(F.col("count") >= 3)
+    days = [r.d for r in busy.orderBy("d").limit(2).collect()]
+    # Arrival batches made up for the test: the second one also carries a late row of the first day.
+    first = ratings.where(utc_day("rated_at") == days[0])
+    late = first.limit(1)
+    arrivals = [
+        first.exceptAll(late).withColumn("arrival", F.lit("2027-01-01")),
+        ratings.where(utc_day("rated_at") == days[1]).unionByName(late).withColumn("arrival", F.lit("2027-01-02")),
+    ]
+    refresh = RatingRefresh(sources, scratch)
+    refresh.initialise()
+    for batch in arrivals:
+        refresh.apply(batch, batch_column="arrival")
+    refresh.apply(arrivals[1], batch_column="arrival")
+    applied = ratings.where(utc_day("rated_at").isin(days))
+    assert_same_rows(refresh.state().collect(), rating_state(applied).collect(), "arrival batches")
+    assert {r.batch for r in refresh.applied_batches().collect()} == {"2027-01-01", "2027-01-02"}
