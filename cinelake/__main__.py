@@ -3,6 +3,7 @@
     spark-submit -m cinelake build SOURCE_DIR OUTPUT_ROOT
     spark-submit -m cinelake query NAME SOURCE_DIR [--output PATH] [--show N]
     spark-submit -m cinelake refresh-ratings SOURCE_DIR STATE_ROOT
+    spark-submit -m cinelake ingest DUMP_DIR PARQUET_DIR [--partitions N]
 
 (or ``python -m cinelake ...`` for a local session). ``query`` writes the
 result as Parquet to ``--output`` when given, otherwise shows ``--show``
@@ -17,6 +18,7 @@ import inspect
 import sys
 
 from cinelake.plans import jobs
+from cinelake.plans.ingest import ingest_dumps
 from cinelake.session import build_session
 
 
@@ -42,6 +44,10 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh-ratings", help="merge all site ratings into kept rating state")
     refresh.add_argument("source_dir")
     refresh.add_argument("state_root")
+    ingest = sub.add_parser("ingest", help="convert raw dump files into Parquet source tables")
+    ingest.add_argument("dump_dir")
+    ingest.add_argument("parquet_dir")
+    ingest.add_argument("--partitions", type=int)
     args = parser.parse_args(argv)
 
     spark = build_session("cinelake")
@@ -53,6 +59,8 @@ def main(argv: list[str] | None = None) -> int:
             result.write.mode("overwrite").parquet(args.output)
         else:
             result.show(args.show, truncate=False)
+    elif args.command == "ingest":
+        ingest_dumps(spark, args.dump_dir, args.parquet_dir, args.partitions).show(truncate=False)
     else:
         jobs.incremental_rating_refresh(spark, args.source_dir, args.state_root).show(truncate=False)
     return 0

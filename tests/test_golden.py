@@ -194,3 +194,17 @@ def test_enforce_gate_names_first_failure(golden):
     gate = quality_gate(golden["title_basics"], model.movie, golden["name_basics"], doubled)
     with pytest.raises(QualityGateError, match="name_unique_key"):
         enforce_gate(gate)
+
+
+def test_ingested_parquet_gives_the_same_model(spark, scratch):
+    from cinelake.plans.ingest import ingest_dumps
+
+    dumps, parquet = os.path.join(scratch, "dumps"), os.path.join(scratch, "parquet")
+    os.makedirs(dumps)
+    write_dumps(dumps, CATALOGUE, SITE)
+    counts = {r.table_name: r.rows for r in ingest_dumps(spark, dumps, parquet, 2).collect()}
+    assert counts["title_basics"] == 6 and "title_crew" not in counts
+    from_parquet = build_film_model(Sources(spark, parquet)).tables()
+    from_dumps = build_film_model(Sources(spark, dumps, fmt="dumps")).tables()
+    for table, df in from_parquet.items():
+        assert rows(df) == rows(from_dumps[table]), table
