@@ -1,6 +1,6 @@
 """Command line: run a query job or the batch build with spark-submit.
 
-    spark-submit -m cinelake build SOURCE_DIR OUTPUT_ROOT
+    spark-submit -m cinelake build SOURCE_DIR OUTPUT_ROOT [--partitions N]
     spark-submit -m cinelake query NAME SOURCE_DIR [--output PATH] [--show N]
     spark-submit -m cinelake refresh-ratings SOURCE_DIR STATE_ROOT
     spark-submit -m cinelake ingest DUMP_DIR PARQUET_DIR [--partitions N]
@@ -18,6 +18,7 @@ import inspect
 import sys
 
 from cinelake.plans import jobs
+from cinelake.plans.build import build_film_model_job
 from cinelake.plans.ingest import ingest_dumps
 from cinelake.session import build_session
 
@@ -36,6 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     build = sub.add_parser("build", help="read, build, check and write the six model tables")
     build.add_argument("source_dir")
     build.add_argument("output_root")
+    build.add_argument("--partitions", type=int, default=3,
+                       help="range partitions (files) per written table; size for ~256 MB files")
     query = sub.add_parser("query", help="run one query job")
     query.add_argument("name", choices=job_names())
     query.add_argument("source_dir")
@@ -52,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session("cinelake")
     if args.command == "build":
-        jobs.build_film_model(spark, args.source_dir, args.output_root).show(truncate=False)
+        build_film_model_job(spark, args.source_dir, args.output_root, args.partitions).show(truncate=False)
     elif args.command == "query":
         result = getattr(jobs, args.name)(spark, args.source_dir)
         if args.output:
