@@ -1,11 +1,12 @@
-"""Command line: run a query job or the batch build with spark-submit.
+"""Command line: run a query job, the batch build, a refresh or ingestion.
 
-    spark-submit -m cinelake build SOURCE_DIR OUTPUT_ROOT [--partitions N]
-    spark-submit -m cinelake query NAME SOURCE_DIR [--output PATH] [--show N]
-    spark-submit -m cinelake refresh-ratings SOURCE_DIR STATE_ROOT
-    spark-submit -m cinelake ingest DUMP_DIR PARQUET_DIR [--partitions N]
+    python -m cinelake build SOURCE_DIR OUTPUT_ROOT [--partitions N]
+    python -m cinelake query NAME SOURCE_DIR [--output PATH] [--show N]
+    python -m cinelake refresh-ratings SOURCE_DIR STATE_ROOT
+    python -m cinelake ingest DUMP_DIR PARQUET_DIR [--partitions N]
 
-(or ``python -m cinelake ...`` for a local session). ``query`` writes the
+On a cluster, ship the package and submit this file:
+``spark-submit --py-files cinelake.zip cinelake/__main__.py build ...``. ``query`` writes the
 result as Parquet to ``--output`` when given, otherwise shows ``--show``
 rows; any function of :mod:`cinelake.plans.jobs` taking
 ``(spark, source_dir)`` is a valid NAME.
