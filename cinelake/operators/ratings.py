@@ -85,22 +85,21 @@ def catalogue_ratings(title_ratings: DataFrame) -> DataFrame:
 def site_ratings_by_link(ml_links: DataFrame, ml_movies: DataFrame, rollup_state: DataFrame) -> DataFrame:
     """One row per crosswalk link with the site rating pair of its film.
 
-    A link whose ``movie_id`` is not a site film keeps a null pair, as does a
-    site film without ratings. The site films are only tested for
-    membership, so a repeated site film never multiplies links.
+    The per-film rollup is first restricted to site films with a left semi
+    join, which tests membership only, so a repeated site film never
+    multiplies rows and no distinct pass is needed. A link whose
+    ``movie_id`` is not a site film, or whose film has no ratings, then
+    finds no rollup row and keeps a null pair.
     """
-    site_films = ml_movies.select("movie_id").distinct().withColumn("is_site_film", F.lit(True))
-    rollup = finish_rollup(rollup_state)
-    links = ml_links.select("movie_id", "imdb_id").join(site_films, "movie_id", "left")
-    joined = links.join(rollup, "movie_id", "left")
-    known = F.col("is_site_film").isNotNull()
+    rollup = finish_rollup(rollup_state).join(ml_movies.select("movie_id"), "movie_id", "left_semi")
+    joined = ml_links.select("movie_id", "imdb_id").join(rollup, "movie_id", "left")
     return joined.select(
         "imdb_id",
-        F.when(known, F.col("average_rating")).alias("ml_avg_rating"),
-        F.when(known, F.col("ratings").cast("int")).alias("ml_num_ratings"),
-        F.when(known, F.col("ratings")).alias("ml_rows"),
-        F.when(known, F.col("rated")).alias("ml_rated"),
-        F.when(known, F.col("rating_micros")).alias("ml_rating_micros"),
+        F.col("average_rating").alias("ml_avg_rating"),
+        F.col("ratings").cast("int").alias("ml_num_ratings"),
+        F.col("ratings").alias("ml_rows"),
+        F.col("rated").alias("ml_rated"),
+        F.col("rating_micros").alias("ml_rating_micros"),
     )
 
 
