@@ -228,15 +228,23 @@ def crew_director_overlap(title_crew: DataFrame, title_principals: DataFrame) ->
 
 def orphan_report(movie: DataFrame, name: DataFrame, moviegenre: DataFrame, castcrew: DataFrame,
                   usertag: DataFrame, genometag: DataFrame) -> DataFrame:
-    """Rows of the link tables whose id has no row in movie or name."""
+    """Rows of the link tables whose id has no row in movie or name.
+
+    Each link table is first counted per id (combined map-side, so a film
+    holding a large share of the rows becomes one row per partition), and
+    only those per-id counts are joined with the known ids; the count and
+    the join share one partitioning on the id, so no extra shuffle is added.
+    """
     film_keys = movie.select("imdb_id").distinct().withColumn("known", F.lit(True))
     person_keys = name.select("name_id").distinct().withColumn("known", F.lit(True))
 
     def orphans(table: str, df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-        marked = df.select(column).join(keys, column, "left")
+        per_id = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        marked = per_id.join(keys, column, "left")
         return marked.agg(
-            F.count_if(F.col("known").isNull()).alias("orphan_rows"),
-            F.count(F.lit(1)).alias("total_rows"),
+            F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), F.lit(0)).cast("bigint")
+            .alias("orphan_rows"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
         ).select(F.lit(table).alias("table_name"), F.lit(column).alias("id_column"),
                  "orphan_rows", "total_rows")
 
@@ -327,26 +335,37 @@ def duplicate_rating_rows(ml_ratings: DataFrame) -> DataFrame:
 
 def crosswalk_dropped_rows(ml_tags: DataFrame, genome_scores: DataFrame, genome_tags: DataFrame,
                            ml_movies: DataFrame, ml_links: DataFrame) -> DataFrame:
-    """Site rows that the crosswalk joins drop, by table and reason."""
+    """Site rows that the crosswalk joins drop, by table and reason.
+
+    Rows are counted per ``movie_id`` (and per known or unknown tag) before
+    being matched against the linked ids, so the join sees one row per site
+    film, however many rows a popular film has.
+    """
     linked = ml_links.select("movie_id").distinct().withColumn("linked", F.lit(True))
     known_tags = genome_tags.select("tag_id").distinct().withColumn("known", F.lit(True))
 
-    def unlinked(df: DataFrame) -> DataFrame:
-        return df.select("movie_id").join(linked, "movie_id", "left")
+    def dropped(count_column: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("linked").isNull(), F.col(count_column))), F.lit(0)).cast("bigint")
 
-    tags = unlinked(ml_tags).agg(F.count_if(F.col("linked").isNull()).alias("rows")).select(
+    tag_rows = ml_tags.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).join(linked, "movie_id", "left")
+    tags = tag_rows.agg(dropped("n").alias("rows")).select(
         F.lit("ml_tags").alias("source_table"), F.lit("no_link").alias("reason"), "rows")
-    scores = (
+    score_rows = (
         genome_scores.select("movie_id", "tag_id").join(known_tags, "tag_id", "left")
+        .groupBy("movie_id").agg(F.count_if(F.col("known").isNull()).alias("unknown"),
+                                 F.count_if(F.col("known").isNotNull()).alias("known_rows"))
         .join(linked, "movie_id", "left")
-        .agg(F.count_if(F.col("known").isNull()).alias("unknown_tag"),
-             F.count_if(F.col("known").isNotNull() & F.col("linked").isNull()).alias("no_link"))
+    )
+    scores = score_rows.agg(
+        F.coalesce(F.sum("unknown"), F.lit(0)).cast("bigint").alias("unknown_tag"),
+        dropped("known_rows").alias("no_link"),
     )
     unknown = scores.select(F.lit("genome_scores").alias("source_table"), F.lit("unknown_tag").alias("reason"),
                             F.col("unknown_tag").alias("rows"))
     score_links = scores.select(F.lit("genome_scores").alias("source_table"), F.lit("no_link").alias("reason"),
                                 F.col("no_link").alias("rows"))
-    movies = unlinked(ml_movies).agg(F.count_if(F.col("linked").isNull()).alias("rows")).select(
+    movie_rows = ml_movies.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).join(linked, "movie_id", "left")
+    movies = movie_rows.agg(dropped("n").alias("rows")).select(
         F.lit("ml_movies").alias("source_table"), F.lit("no_link").alias("reason"), "rows")
     return tags.unionByName(unknown).unionByName(score_links).unionByName(movies)
 
