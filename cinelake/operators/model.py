@@ -34,8 +34,8 @@ LAYOUT_KEYS = {
 }
 
 
-def build_movie(title_basics, title_ratings, ml_links, ml_movies, ml_ratings,
-                rescale_single_source: bool = False) -> DataFrame:
+def build_movie(title_basics: DataFrame, title_ratings: DataFrame, ml_links: DataFrame,
+                ml_movies: DataFrame, ml_ratings: DataFrame, rescale_single_source: bool = False) -> DataFrame:
     """One row per catalogue film and crosswalk link, with the blended rating."""
     detail = attach_ratings_detail(title_basics, title_ratings, ml_links, ml_movies, rating_state(ml_ratings))
     return blend_ratings(detail, rescale_single_source)
@@ -152,6 +152,7 @@ def build_film_model(sources: Sources, rescale_single_source: bool = False) -> F
 
 
 def movie_table(sources: Sources, rescale_single_source: bool = False) -> DataFrame:
+    """The movie table built from the raw sources."""
     s = sources
     return build_movie(s["title_basics"], s["title_ratings"], s["ml_links"], s["ml_movies"],
                        s["ml_ratings"], rescale_single_source)

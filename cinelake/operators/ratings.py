@@ -133,7 +133,8 @@ def attach_ratings_detail(
     return films.join(imdb, "imdb_id", "left").join(site, "imdb_id", "left")
 
 
-def attach_movie_ratings(title_basics, title_ratings, ml_links, ml_movies, ml_ratings) -> DataFrame:
+def attach_movie_ratings(title_basics: DataFrame, title_ratings: DataFrame, ml_links: DataFrame,
+                         ml_movies: DataFrame, ml_ratings: DataFrame) -> DataFrame:
     """The film rows with both sources' mean ratings and counts, before blending."""
     detail = attach_ratings_detail(title_basics, title_ratings, ml_links, ml_movies, rating_state(ml_ratings))
     return detail.select(*ATTACHED_COLUMNS)
