@@ -371,7 +371,11 @@ def crosswalk_dropped_rows(ml_tags: DataFrame, genome_scores: DataFrame, genome_
 
 
 def unrated_films(attached: DataFrame) -> DataFrame:
-    """Films whose blended rating is null, with the reason the blend gave none."""
+    """Films whose blended rating is null, with the reason the blend gave none.
+
+    ``attached`` is the full rating detail (``attach_ratings_detail``),
+    which carries the exact blend inputs as well as the rating pairs.
+    """
     a, v = F.col("imdb_avg_rating"), F.col("imdb_num_ratings")
     m, n = F.col("ml_avg_rating"), F.col("ml_num_ratings")
     reason = (

@@ -96,7 +96,7 @@ def site_ratings_by_link(ml_links: DataFrame, ml_movies: DataFrame, rollup_state
     return joined.select(
         "imdb_id",
         F.col("average_rating").alias("ml_avg_rating"),
-        F.col("ratings").cast("int").alias("ml_num_ratings"),
+        F.col("ratings").try_cast("int").alias("ml_num_ratings"),
         F.col("ratings").alias("ml_rows"),
         F.col("rated").alias("ml_rated"),
         F.col("rating_micros").alias("ml_rating_micros"),
@@ -150,7 +150,9 @@ def blended_rating(rescale_single_source: bool = False) -> Column:
     included, gives null. Rounded half up to one decimal, exactly.
     """
     a, v = F.col("imdb_avg_rating"), F.col("imdb_num_ratings")
-    m, n = F.col("ml_avg_rating"), F.col("ml_num_ratings")
+    # The site row count is tested as a 64-bit value, so the blend never
+    # depends on its 32-bit copy in ``ml_num_ratings``.
+    m, n = F.col("ml_avg_rating"), F.col("ml_rows")
     a_micros = F.col("imdb_rating_micros")
     s_micros, rated = F.col("ml_rating_micros"), F.col("ml_rated")
     big = exact_integer

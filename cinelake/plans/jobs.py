@@ -55,6 +55,11 @@ def _attached(s: Sources) -> DataFrame:
                                         s["ml_movies"], s["ml_ratings"])
 
 
+def _attached_detail(s: Sources) -> DataFrame:
+    return ratings.attach_ratings_detail(s["title_basics"], s["title_ratings"], s["ml_links"],
+                                         s["ml_movies"], ratings.rating_state(s["ml_ratings"]))
+
+
 # --- the six model tables -------------------------------------------------
 
 def build_movie_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -178,7 +183,7 @@ def rating_source_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unrated_films(spark: SparkSession, source_dir: str) -> DataFrame:
     """Films whose blended rating is null, with the reason."""
-    return quality.unrated_films(_attached(open_sources(spark, source_dir)))
+    return quality.unrated_films(_attached_detail(open_sources(spark, source_dir)))
 
 
 def approx_rating_median_per_film(spark: SparkSession, source_dir: str) -> DataFrame:
