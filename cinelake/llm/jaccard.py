@@ -187,6 +187,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
+def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without near copies: of each group the one with the smallest id stays.
+
+    Rows that repeat an id and its text count as copies too. Documents without words stay.
+    """
+    groups = similar_groups(docs, id_col, text_col)
+    kept = groups.where(F.col("id").eqNullSafe(F.col("component_id"))).select("id").distinct()
+    return docs.join(kept.hint("shuffle_hash"), docs[id_col].eqNullSafe(kept["id"]), "left_semi").dropDuplicates([id_col, text_col])
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near-identical texts: 4-word n-grams, 85 % similarity."""
     groups = similar_groups(source(spark, folder, "documents"), size=4, percent=85)
