@@ -35,6 +35,8 @@ from cinelake.llm.words import batches, combine, encode, hash_words
 RARITY_BUCKETS = 1 << 18
 #: The suffix filter compares how many n-grams fall into each of so many hash ranges.
 RANGES = 16
+#: Size of the bit map that marks the texts whose whole sets are compared.
+MEMBER_BITS = 1 << 22
 
 
 def shingle_sets(texts: pd.Series, size: int) -> Iterator[np.ndarray]:
@@ -102,10 +104,40 @@ def _prefix_length(count: int, percent: int) -> int:
     return count - -(-percent * count // 100) + 1
 
 
+def _members(texts: DataFrame, pairs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
+    """(key, grams, ranges): the whole sets that some pair needs.
+
+    Texts stay where they are read. A bit map of fixed size, by hash of the id, tells
+    each task which of its texts can be meant; the few others that it lets through go
+    in the join with the wanted sets.
+    """
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(classes, "key"), "wanted")
+    place = F.pmod(F.xxhash64("id"), F.lit(MEMBER_BITS))
+    bit = place + 1  # bit maps count from 1
+    maps = wanted.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = np.zeros((MEMBER_BITS // 32768, 4096), dtype=np.uint8)
+    for row in maps.collect():
+        bits[row["block"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(np.unpackbits(bits, axis=1, bitorder="little").ravel())
+
+    def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            meant = frame["text"][shared.value[frame["place"]].astype(bool)]
+            rows = [
+                (_set_key(grams), grams.view(np.int64), np.bincount((grams >> np.uint64(60)).astype(np.int64), minlength=RANGES).astype(np.int32))
+                for grams in shingle_sets(meant, size)
+                if len(grams)
+            ]
+            yield pd.DataFrame(rows, columns=["key", "grams", "ranges"])
+
+    found = texts.select(place.alias("place"), "text").mapInPandas(describe, "key binary, grams array<long>, ranges array<int>")
+    return stored(found.join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"]), "members")
+
+
 def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     left, right = (members.select(*(F.col(c).alias(f"{side}_{c}") for c in members.columns)) for side in "ab")
-    both = pairs.distinct().join(left, F.col("a") == F.col("a_key")).join(right, F.col("b") == F.col("b_key"))
+    both = pairs.join(left, F.col("a") == F.col("a_key")).join(right, F.col("b") == F.col("b_key"))
     sizes = F.size("a_grams") + F.size("b_grams")
     needed = _overlap(F.size("a_grams"), F.size("b_grams"), percent)
     differing = F.aggregate(F.zip_with("a_ranges", "b_ranges", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
@@ -150,19 +182,6 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pivots = postings.groupBy("gram").agg(F.min("rank").alias("pivot"), F.count("*").alias("texts")).where("texts > 1").drop("texts")
     shared = stored(postings.join(pivots, "gram").distinct(), "postings")
 
-    wanted = stored(shared.select("key").distinct().join(classes, "key"), "wanted")
-
-    def members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for key, grams in zip(frame["key"], shingle_sets(frame["text"], size), strict=True):
-                if _set_key(grams) == key:
-                    rows.append((key, grams.view(np.int64), np.bincount((grams >> np.uint64(60)).astype(np.int64), minlength=RANGES).astype(np.int32)))
-            yield pd.DataFrame(rows, columns=["key", "grams", "ranges"])
-
-    found = texts.join(wanted.withColumnRenamed("id", "of").hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("of")))
-    member_sets = stored(found.select("key", "text").mapInPandas(members, "key binary, grams array<long>, ranges array<int>").dropDuplicates(["key"]), "members")
-
     def pairs(left: DataFrame, right: DataFrame, *apart: Column) -> DataFrame:
         """Pairs that share a prefix n-gram and pass the length and position filters."""
         near = 100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")
@@ -171,13 +190,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         joined = left.alias("l").join(right.alias("r"), where)
         return joined.select(F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b"))
 
-    stars = pairs(shared, shared.where("rank = pivot"), F.col("l.key") != F.col("r.key"))
-    links = stored(_verified(stars, member_sets, percent), "links")
+    stars = stored(pairs(shared, shared.where("rank = pivot"), F.col("l.key") != F.col("r.key")).distinct(), "pairs")
+    links = stored(_verified(stars, _members(texts, stars, classes, size), percent), "links")
     groups = connected_components(links)
     placed = shared.join(groups, shared["key"] == groups["node"], "left").select(shared["*"], F.coalesce("component", "key").alias("group"))
     placed = stored(placed, "placed")
-    across = pairs(placed, placed, F.col("l.group") < F.col("r.group"))
-    more = _verified(across, member_sets, percent)
+    across = stored(pairs(placed, placed, F.col("l.group") < F.col("r.group")).distinct(), "pairs")
+    more = _verified(across, _members(texts, across, classes, size), percent)
     groups = connected_components(links.union(more))
 
     labelled = sets.join(groups, sets["key"] == groups["node"], "left").select("id", "n", "key", F.coalesce("component", "key").alias("group"))
