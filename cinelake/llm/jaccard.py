@@ -32,7 +32,7 @@ from cinelake.llm.frames import source, stored
 from cinelake.llm.words import batches, combine, encode, hash_words
 
 #: n-gram counts are kept by hash bucket; the table has this size for any corpus.
-RARITY_BUCKETS = 1 << 18
+RARITY_BUCKETS = 1 << 20
 #: The suffix filter compares how many n-grams fall into each of so many hash ranges.
 RANGES = 16
 #: Size of the bit map that marks the texts whose whole sets are compared.
@@ -135,14 +135,26 @@ def _members(texts: DataFrame, pairs: DataFrame, classes: DataFrame, size: int)
 
 
 def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    left, right = (members.select(*(F.col(c).alias(f"{side}_{c}") for c in members.columns)) for side in "ab")
-    both = pairs.join(left, F.col("a") == F.col("a_key")).join(right, F.col("b") == F.col("b_key"))
-    sizes = F.size("a_grams") + F.size("b_grams")
-    needed = _overlap(F.size("a_grams"), F.size("b_grams"), percent)
-    differing = F.aggregate(F.zip_with("a_ranges", "b_ranges", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
+    """The pairs (a, b) whose sets are similar enough.
+
+    The suffix filter goes first, on counts per hash range only: how far those differ is
+    the least number of n-grams that the two sets do not share.
+    """
+
+    def attached(pairs: DataFrame, *columns: str) -> DataFrame:
+        for side in "ab":
+            named = members.select(F.col("key").alias(f"{side}_key"), *(F.col(c).alias(f"{side}_{c}") for c in columns))
+            pairs = pairs.join(named, F.col(side) == F.col(f"{side}_key")).drop(f"{side}_key")
+        return pairs
+
+    def size(side: str) -> Column:
+        return F.aggregate(f"{side}_ranges", F.lit(0), lambda total, n: total + n)
+
+    near = attached(pairs, "ranges")
+    differing = F.aggregate(F.zip_with("a_ranges", "b_ranges", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, n: total + n)
+    near = near.where(differing <= size("a") + size("b") - 2 * _overlap(size("a"), size("b"), percent)).select("a", "b")
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
-    return both.where(F.when(differing <= sizes - 2 * needed, shared >= needed).otherwise(False)).select("a", "b")
+    return attached(near, "grams").where(shared >= _overlap(F.size("a_grams"), F.size("b_grams"), percent)).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
