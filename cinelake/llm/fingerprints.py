@@ -78,8 +78,8 @@ def _edited(text: str, following: str) -> str:
 def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint every document, an edited form of it, and compare both with the next document.
 
-    Documents follow each other by descending id, nulls last, equal ids by text,
-    and the first follows the last. The edited form has the last half of a text
+    Documents follow each other by descending id, nulls last, equal ids by
+    descending text, and the first follows the last. The edited form has the last half of a text
     replaced by the start of the next one. A null text counts as empty; a single
     document follows itself. Returns (id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited, near_next).
@@ -96,18 +96,12 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     part = F.coalesce(F.floor((F.lit(high) - F.col("id")) / F.lit(width)), F.lit(ranges)).cast("long")
     rows = rows.withColumn("part", part)
 
-    firsts = rows.groupBy("part").agg(F.max("id").alias("top"))  # one row per range
-    final = firsts.agg(F.max("part")).first()[0]
-    tops = firsts.withColumn("before", F.coalesce(F.lag("part").over(Window.orderBy("part")), F.lit(final)))
-    heads = (
-        rows.join(tops, "part")
-        .where(F.col("id").eqNullSafe(F.col("top")))
-        .groupBy("before")
-        .agg(F.min("text").alias("text"))
-        .select(F.lit(None).cast("long").alias("id"), "text", F.col("before").alias("part"), F.lit(1).alias("last"))
-    )
+    firsts = rows.groupBy("part").agg(F.max(F.struct("id", "text")).alias("top"))  # one row per range
+    final = rows.agg(F.max("part")).first()[0]
+    before = F.coalesce(F.lag("part").over(Window.orderBy("part")), F.lit(final))
+    heads = firsts.select(F.lit(None).cast("long").alias("id"), F.col("top.text").alias("text"), before.alias("part"), F.lit(1).alias("last"))
     dealt = rows.withColumn("last", F.lit(0)).unionByName(heads)
-    dealt = dealt.repartition("part").sortWithinPartitions("part", "last", F.col("id").desc_nulls_last(), "text")
+    dealt = dealt.repartition("part").sortWithinPartitions("part", "last", F.col("id").desc_nulls_last(), F.col("text").desc())
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
