@@ -2,7 +2,8 @@
 
     python -m cinelake build SOURCE_DIR OUTPUT_ROOT [--partitions N]
     python -m cinelake query NAME SOURCE_DIR [--output PATH] [--show N]
-    python -m cinelake refresh-ratings SOURCE_DIR STATE_ROOT
+    python -m cinelake refresh-ratings SOURCE_DIR STATE_ROOT [--batch-column NAME]
+    python -m cinelake refresh-titles SOURCE_DIR MOVIE_PATH
     python -m cinelake ingest DUMP_DIR PARQUET_DIR [--partitions N]
 
 On a cluster, ship the package and submit this file:
@@ -21,6 +22,7 @@ import sys
 from cinelake.plans import jobs
 from cinelake.plans.build import build_film_model_job
 from cinelake.plans.ingest import ingest_dumps
+from cinelake.plans.refresh import incremental_rating_refresh_job, weekly_title_refresh_job
 from cinelake.session import build_session
 
 
@@ -48,6 +50,10 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh-ratings", help="merge all site ratings into kept rating state")
     refresh.add_argument("source_dir")
     refresh.add_argument("state_root")
+    refresh.add_argument("--batch-column", help="column of the ratings that names a row's batch, such as its arrival date")
+    titles = sub.add_parser("refresh-titles", help="merge the current catalogue into a written movie table")
+    titles.add_argument("source_dir")
+    titles.add_argument("movie_path")
     ingest = sub.add_parser("ingest", help="convert raw dump files into Parquet source tables")
     ingest.add_argument("dump_dir")
     ingest.add_argument("parquet_dir")
@@ -65,8 +71,10 @@ def main(argv: list[str] | None = None) -> int:
             result.show(args.show, truncate=False)
     elif args.command == "ingest":
         ingest_dumps(spark, args.dump_dir, args.parquet_dir, args.partitions).show(truncate=False)
+    elif args.command == "refresh-titles":
+        weekly_title_refresh_job(spark, args.source_dir, args.movie_path).show(truncate=False)
     else:
-        jobs.incremental_rating_refresh(spark, args.source_dir, args.state_root).show(truncate=False)
+        incremental_rating_refresh_job(spark, args.source_dir, args.state_root, args.batch_column).show(truncate=False)
     return 0
 
 

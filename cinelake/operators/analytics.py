@@ -42,6 +42,15 @@ def mean_rating_half_up(rating: str = "average_rating", places: int = 2) -> F.Co
     return round_half_up_ratio(exact_integer(F.sum(tenths)), exact_integer(F.count(rating) * 10), places)
 
 
+def exact_mean(rating: str = "average_rating") -> F.Column:
+    """Aggregate: unrounded mean of one-decimal ratings.
+
+    Whole tenths are summed and divided once, so equal means are equal numbers
+    whatever the order of the rows, and ties rank by the next criterion.
+    """
+    return F.sum(F.round(F.col(rating) * 10).cast("bigint")) / (F.count(rating) * 10)
+
+
 def genre_ratings(movie: DataFrame, moviegenre: DataFrame, year: str | None = None) -> DataFrame:
     """Per genre, the unweighted mean film rating of every joined row."""
     films = movie.select("imdb_id", "release_year", "average_rating")
@@ -197,7 +206,7 @@ def top_directors(castcrew: DataFrame, movie: DataFrame, name: DataFrame,
     combos = directors.join(rated, "imdb_id", "inner").select("name_id", "imdb_id", "average_rating").distinct()
     per_person = combos.groupBy("name_id").agg(
         F.countDistinct("imdb_id").alias("rated_films"),
-        F.avg("average_rating").alias("mean_rating"),
+        exact_mean().alias("mean_rating"),
     ).where(F.col("rated_films") >= min_films)
     best = per_person.orderBy(F.desc("mean_rating"), F.desc("rated_films"), F.asc("name_id")).limit(k)
     people = name.select("name_id", "name")
@@ -219,13 +228,12 @@ def tag_frequency(usertag: DataFrame) -> DataFrame:
 def top_genome_tags_per_film(genometag: DataFrame, k: int = 10) -> DataFrame:
     """Per catalogue id, its k most relevant genome tags (gapless ranks).
 
-    A window partitioned by ``imdb_id`` ranks the distinct rows; each film
-    has at most one row per (tag, relevance), so the largest partition is
-    bounded by the tag dictionary times the film's linked site films.
+    Equal rows share a dense rank, so the few rows that are kept become distinct
+    after the ranking, and each score is shuffled once.
     """
     w = Window.partitionBy("imdb_id").orderBy(F.desc("relevance"), F.asc("tag"))
-    ranked = genometag.distinct().withColumn("tag_rank", F.row_number().over(w))
-    return ranked.where(F.col("tag_rank") <= k).select("imdb_id", "tag_rank", "tag", "relevance")
+    ranked = genometag.withColumn("tag_rank", F.dense_rank().over(w))
+    return ranked.where(F.col("tag_rank") <= k).select("imdb_id", "tag_rank", "tag", "relevance").distinct()
 
 
 def film_tag_profile(usertag: DataFrame) -> DataFrame:
@@ -313,7 +321,7 @@ def director_year_ratings(castcrew: DataFrame, movie: DataFrame) -> DataFrame:
     combos = directors.join(rated, "imdb_id", "inner").distinct()
     return combos.groupBy("name_id", "release_year").agg(
         F.countDistinct("imdb_id").alias("films"),
-        F.avg("average_rating").alias("mean_rating"),
+        exact_mean().alias("mean_rating"),
     )
 
 
@@ -358,11 +366,12 @@ def user_rating_profile(ml_ratings: DataFrame) -> DataFrame:
 def popular_films(attached: DataFrame, k: int = 100) -> DataFrame:
     """The k films with the most votes over both sources (catalogue votes plus site rows).
 
-    A missing count counts as zero; films with no votes at all are left out.
+    ``attached`` is the full rating detail, with 64-bit site counts. A missing
+    count counts as zero; films with no votes at all are left out.
     Ties break on ``imdb_id``.
     """
     votes = F.coalesce(F.col("imdb_num_ratings").cast("bigint"), F.lit(0)) + \
-        F.coalesce(F.col("ml_num_ratings").cast("bigint"), F.lit(0))
+        F.coalesce(F.col("ml_rows"), F.lit(0))
     return (
         attached.select("imdb_id", "title", votes.alias("votes"))
         .where(F.col("votes") > 0)

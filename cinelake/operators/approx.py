@@ -3,7 +3,8 @@
 Both use Spark's mergeable sketches, so a hot group (a film holding a tenth
 of all ratings, a tag on many films) is summarised partially on each input
 partition and only small sketches are shuffled: a quantile summary of
-bounded size for medians, a HyperLogLog++ register set for distinct counts.
+bounded size for medians, a HyperLogLog sketch for distinct counts that stays a
+short list while a group is small.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 #: ``rated / MEDIAN_ACCURACY`` of the true median rank.
 MEDIAN_ACCURACY = 1000
 
-#: Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+#: The distinct-count sketch has 2^14 registers: a standard error below 1 %.
+DISTINCT_LG_REGISTERS = 14
 
 
 def rating_median_per_film(ml_ratings: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
@@ -32,6 +33,6 @@ def rating_median_per_film(ml_ratings: DataFrame, accuracy: int = MEDIAN_ACCURAC
     )
 
 
-def distinct_films_per_tag(usertag: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_films_per_tag(usertag: DataFrame, lg_registers: int = DISTINCT_LG_REGISTERS) -> DataFrame:
     """Per tag value (exact, null a group): approximate distinct catalogue ids."""
-    return usertag.groupBy("tag").agg(F.approx_count_distinct("imdb_id", rsd).alias("films"))
+    return usertag.groupBy("tag").agg(F.hll_sketch_estimate(F.hll_sketch_agg("imdb_id", lg_registers)).alias("films"))

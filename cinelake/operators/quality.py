@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions import SENTINEL, digits_only, split_literal, trailing_year
 from cinelake.operators.clean import FILM_TYPE, filter_films
-from cinelake.operators.ratings import blend_branch, blended_rating
+from cinelake.operators.ratings import blend_branch, blended_rating, catalogue_ratings, movie_base
 
 
 class QualityGateError(ValueError):
@@ -316,11 +316,16 @@ def source_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def films_without_link(movie: DataFrame, ml_links: DataFrame) -> DataFrame:
-    """Movie rows whose id no link names exactly; they never get site data."""
+def films_without_link(title_basics: DataFrame, title_ratings: DataFrame, ml_links: DataFrame) -> DataFrame:
+    """Movie rows whose id no link names exactly; they never get site data.
+
+    Their rating can only be the catalogue's, so site ratings are not read.
+    """
+    movie = movie_base(title_basics).join(catalogue_ratings(title_ratings), "imdb_id", "left")
     linked = ml_links.select("imdb_id").where(F.col("imdb_id").isNotNull())
     return movie.join(linked, "imdb_id", "left_anti").select(
-        "imdb_id", "title", "release_year", F.col("average_rating").isNotNull().alias("has_catalogue_rating")
+        "imdb_id", "title", "release_year",
+        (F.col("imdb_avg_rating").isNotNull() & F.col("imdb_num_ratings").isNotNull()).alias("has_catalogue_rating"),
     )
 
 
@@ -377,7 +382,7 @@ def unrated_films(attached: DataFrame) -> DataFrame:
     which carries the exact blend inputs as well as the rating pairs.
     """
     a, v = F.col("imdb_avg_rating"), F.col("imdb_num_ratings")
-    m, n = F.col("ml_avg_rating"), F.col("ml_num_ratings")
+    m, n = F.col("ml_avg_rating"), F.col("ml_rows")
     reason = (
         F.when(a.isNull() & v.isNull() & m.isNull() & n.isNull(), "no_rating")
         .when(n.isNotNull() & m.isNull(), "site_ratings_null")

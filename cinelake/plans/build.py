@@ -100,14 +100,13 @@ def run_build(sources: Sources, output_root: str, partitions: int = DEFAULT_PART
     require_source_columns(sources)
     built = build_film_model(sources, rescale_single_source)
     movie = built.movie.persist(StorageLevel.MEMORY_AND_DISK)
-    name = built.name.persist(StorageLevel.MEMORY_AND_DISK)
+    name = built.name
     film_model = FilmModel(movie, built.moviegenre, name, built.castcrew, built.usertag, built.genometag)
     try:
         enforce_gate(quality_gate(sources["title_basics"], movie, sources["name_basics"], name))
         write_model(film_model, output_root, partitions)
     finally:
         movie.unpersist()
-        name.unpersist()
     return written_counts(sources.spark, output_root)
 
 
@@ -122,23 +121,25 @@ def build_film_model_job(spark: SparkSession, source_dir: str, output_root: str
     return run_build(Sources(spark, source_dir), root, partitions)
 
 
-def write_movie_by_year(movie: DataFrame, output_path: str, partitions: int | None = None) -> None:
+def write_movie_by_year(movie: DataFrame, output_path: str) -> None:
     """Write movie as Parquet partitioned by ``release_year``, overwriting.
 
-    Rows are first range-partitioned on (release_year, imdb_id): each task
-    then holds a contiguous run of years, so it writes few files, and a
-    large year is split over several tasks instead of landing on one.
+    Rows are rebalanced by year: adaptive execution sizes the tasks by data, merging
+    small years and splitting large ones. Spark names the partition of an empty year
+    and that of a null year alike, so ``empty_year`` keeps them apart.
     """
-    n = partitions or movie.sparkSession.sparkContext.defaultParallelism
-    laid = movie.repartitionByRange(n, "release_year", "imdb_id")
+    laid = movie.withColumn("empty_year", F.col("release_year") == "").hint("rebalance", "release_year")
     laid.write.mode("overwrite").partitionBy("release_year").parquet(output_path)
 
 
-def read_movie_by_year(spark: SparkSession, output_path: str) -> DataFrame:
-    """Read the year-partitioned movie table back with the year as text."""
+def read_movie_by_year(spark: SparkSession, output_path: str, year: str | None = None) -> DataFrame:
+    """Read the year-partitioned movie table, or one (non-empty) year of it, with the year as text."""
     schema = ("imdb_id string, title string, length_minutes string, is_adult string, "
-              "average_rating double, release_year string")
+              "average_rating double, empty_year boolean, release_year string")
     df = spark.read.schema(schema).parquet(output_path)
+    if year is not None:  # before the year is restored, so that only its partition is read
+        df = df.where(F.col("release_year") == year)
+    df = df.withColumn("release_year", F.when(F.col("empty_year"), F.lit("")).otherwise(F.col("release_year")))
     return df.select("imdb_id", "title", "release_year", "length_minutes", "is_adult", "average_rating")
 
 

@@ -2,7 +2,7 @@
 
 Gzipped dumps cannot be split, so each file is read by a single task and
 every later job would pay that again. Ingestion reads each dump once by
-header name, spreads its rows over ``partitions`` tasks and writes
+header name, spreads its rows over tasks sized by data (or over ``partitions``) and writes
 ``<parquet_dir>/<table>.parquet``: splittable, columnar files whose scans
 take pushed-down filters and read only the columns a job needs. Values
 are kept exactly (catalogue text, ``\\N`` included); only site columns
@@ -26,7 +26,6 @@ def ingest_dumps(spark: SparkSession, dump_dir: str, parquet_dir: str, partition
     The optional crew table is skipped when its dump is absent.
     """
     dumps = Sources(spark, dump_dir, fmt="dumps")
-    n = partitions or spark.sparkContext.defaultParallelism
     written = []
     for table in tables or CATALOGUE_TABLES + SITE_TABLES:
         try:
@@ -36,7 +35,8 @@ def ingest_dumps(spark: SparkSession, dump_dir: str, parquet_dir: str, partition
                 continue
             raise
         path = f"{parquet_dir.rstrip('/')}/{table}.parquet"
-        df.repartition(n).write.mode("overwrite").parquet(path)
+        spread = df.repartition(partitions) if partitions else df.hint("rebalance")
+        spread.write.mode("overwrite").parquet(path)
         written.append(table)
     parts = [
         spark.read.parquet(f"{parquet_dir.rstrip('/')}/{t}.parquet").agg(F.count(F.lit(1)).alias("rows"))

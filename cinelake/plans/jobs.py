@@ -173,7 +173,7 @@ def attach_movie_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rating_blend_branches(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many movie rows take each branch of the blend."""
-    return quality.rating_blend_branches(_attached(open_sources(spark, source_dir)))
+    return quality.rating_blend_branches(_attached_detail(open_sources(spark, source_dir)))
 
 
 def rating_source_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -386,7 +386,7 @@ def link_fanout_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def films_without_link(spark: SparkSession, source_dir: str) -> DataFrame:
     """Films no crosswalk link names."""
     s = open_sources(spark, source_dir)
-    return quality.films_without_link(_movie(s), s["ml_links"])
+    return quality.films_without_link(s["title_basics"], s["title_ratings"], s["ml_links"])
 
 
 def crosswalk_dropped_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -491,7 +491,7 @@ def user_rating_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def popular_films(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
     """The k films with the most votes over both sources."""
-    return analytics.popular_films(_attached(open_sources(spark, source_dir)), k)
+    return analytics.popular_films(_attached_detail(open_sources(spark, source_dir)), k)
 
 
 def film_rating_histogram(spark: SparkSession, source_dir: str) -> DataFrame:

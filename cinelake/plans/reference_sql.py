@@ -317,7 +317,8 @@ combos AS (
     WHERE c.category = 'director' AND m.average_rating IS NOT NULL
 ),
 ranked AS (
-    SELECT name_id, count(DISTINCT imdb_id) AS rated_films, avg(average_rating) AS mean_rating
+    SELECT name_id, count(DISTINCT imdb_id) AS rated_films,
+           sum(CAST(round(average_rating * 10) AS BIGINT)) / (10.0 * count(*)) AS mean_rating
     FROM combos GROUP BY name_id HAVING count(DISTINCT imdb_id) >= 5
     ORDER BY mean_rating DESC, rated_films DESC, name_id ASC LIMIT 100
 )

@@ -1,31 +1,24 @@
 """Refreshes that update a built movie table instead of rebuilding it.
 
 Daily rating refresh
-    Site ratings are kept as additive per-film state: row count, non-null
-    count and the exact rating sum, with a ledger of the batches already
-    applied (by default one batch per UTC day of ``rated_at``). Each batch
-    writes a new version of the state and of the movie table and then
-    commits it; rows of batches already applied are skipped, so applying a
-    batch again changes nothing, and an uncommitted version left by
-    a stopped run is rewritten by the next one. Only films linked to site
-    films whose state changed are re-blended; the other movie rows are kept.
+    Site ratings are kept as additive sums per batch and film: row count, non-null
+    count and exact rating sum. By default a batch is one UTC day of ``rated_at``. A
+    batch given again replaces its earlier share, so repeating it changes nothing and
+    a day that has grown since is brought up to date. Each run writes a new version of
+    the state and of the movie table and then commits it; an uncommitted version left
+    by a stopped run is written again by the next one. Only films linked to site films
+    whose sums changed are re-blended; the other movie rows are kept.
 
 Weekly title refresh
-    A new catalogue snapshot is merged into the existing movie table by
-    ``imdb_id``: films whose catalogue fields changed are updated, new films
-    inserted and films no longer present deleted; changed and new films are
-    re-blended against the current ratings.
-
-The weekly merge writes the movie table in place. The merged result is first
-materialised with ``DataFrame.checkpoint()`` in the session's shared
-checkpoint folder, which cuts its lineage to the old table, so the old files
-can be overwritten safely.
+    A new catalogue snapshot is merged into the existing movie table by ``imdb_id``:
+    new films are inserted, films no longer present deleted, and all others take the
+    snapshot's fields and the current ratings of both sources.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions import utc_day
@@ -37,56 +30,45 @@ from cinelake.operators.ratings import (
     rating_micros,
     rating_state,
 )
-from cinelake.session import checkpoint_root, new_work_dir
+from cinelake.session import new_work_dir
 from cinelake.sources import Sources
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` in place, even if ``df`` was read from it.
-
-    ``checkpoint()`` materialises the rows in the shared checkpoint folder
-    and drops the lineage back to ``path``; the overwrite then reads only
-    the checkpointed copy.
-    """
-    checkpoint_root(df.sparkSession)
-    frozen = df.checkpoint(eager=True)
-    frozen.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 # --- daily rating refresh -------------------------------------------------
 
-STATE_SCHEMA = ("kind string, movie_id bigint, ratings bigint, rated bigint, rating_micros bigint, "
-                "batch string")
+SHARE_SCHEMA = "batch string, movie_id bigint, ratings bigint, rated bigint, rating_micros bigint"
 COMMIT_SCHEMA = "committed boolean, version int"
 
 
-def batch_state(ratings_batch: DataFrame) -> DataFrame:
-    """Additive per-film state of a batch of ratings, as ``film`` state rows."""
-    return ratings_batch.groupBy("movie_id").agg(
+def batch_shares(ratings: DataFrame, batch_column: str | None = None) -> DataFrame:
+    """Additive sums per batch and film, combined map-side before the shuffle.
+
+    A row's batch is ``batch_column`` as text, or else the UTC day of ``rated_at``.
+    """
+    batch = F.col(batch_column).cast("string") if batch_column else utc_day("rated_at").cast("string")
+    return ratings.groupBy(batch.alias("batch"), "movie_id").agg(
         F.count(F.lit(1)).alias("ratings"),
         F.count("rating").alias("rated"),
         F.coalesce(F.sum(rating_micros(F.col("rating"))), F.lit(0)).cast("bigint").alias("rating_micros"),
-    ).select(F.lit("film").alias("kind"), "movie_id", "ratings", "rated", "rating_micros",
-             F.lit(None).cast("string").alias("batch"))
+    )
+
+
+def film_state(shares: DataFrame) -> DataFrame:
+    """Per-film sums over all batches."""
+    return shares.groupBy("movie_id").agg(*(F.sum(c).alias(c) for c in ("ratings", "rated", "rating_micros")))
 
 
 class RatingRefresh:
     """Kept site-rating state and the movie table it blends into.
 
-    Under ``state_root`` every applied batch creates version N: a state
-    table ``state-vN`` (per-film counts and sums, plus one ``batch`` row per
-    applied batch id) and the movie table ``movie-vN``. A version counts only
-    once its marker is written to ``commits`` (partitioned by version), so
-    a run stopped part-way leaves an uncommitted version that the next run
-    simply writes again. Rows of a batch id already in the ledger are
-    skipped, so applying a batch again changes nothing.
-
-    By default a row's batch id is the UTC day of its ``rated_at``, so each
-    day of ratings is one batch. A feed that delivers late rows for old days
-    should name its own batch column (for example the arrival date), so a
-    late row is applied with the batch it arrived in instead of being taken
-    for part of a day already applied.
+    Under ``state_root`` every run creates version N: the sums per batch and film in
+    ``state-vN`` and the movie table in ``movie-vN``. A version counts only once its
+    marker is written to ``commits``, so a run stopped part-way leaves an uncommitted
+    version that the next run simply writes again.
+
+    A batch must be given whole, since it replaces what the state has of it. A feed that
+    delivers only new rows, late ones for old days included, should name its own batch
+    column, such as the arrival date.
     """
 
     def __init__(self, sources: Sources, state_root: str):
@@ -113,17 +95,15 @@ class RatingRefresh:
         (marker.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("version").parquet(f"{self.root}/commits"))
 
-    def _state_rows(self, version: int) -> DataFrame:
-        return self.spark.read.schema(STATE_SCHEMA).parquet(self._path("state", version))
+    def _shares(self, version: int) -> DataFrame:
+        return self.spark.read.schema(SHARE_SCHEMA).parquet(self._path("state", version))
 
     def state(self) -> DataFrame:
         """Per-film additive state of the committed version."""
-        rows = self._state_rows(self._require_version())
-        return rows.where(F.col("kind") == "film").select("movie_id", "ratings", "rated", "rating_micros")
+        return film_state(self._shares(self._require_version()))
 
     def applied_batches(self) -> DataFrame:
-        rows = self._state_rows(self._require_version())
-        return rows.where(F.col("kind") == "batch").select("batch")
+        return self._shares(self._require_version()).select("batch").distinct()
 
     def movie(self) -> DataFrame:
         return self.spark.read.parquet(self._path("movie", self._require_version()))
@@ -145,111 +125,91 @@ class RatingRefresh:
         """Version 0: no site ratings applied; movie blended from catalogue ratings only."""
         if self.committed_version() is not None:
             return self._require_version()
-        empty = self.spark.createDataFrame([], STATE_SCHEMA)
+        empty = self.spark.createDataFrame([], SHARE_SCHEMA)
         empty.write.mode("overwrite").parquet(self._path("state", 0))
         films = movie_base(self.sources["title_basics"]).select("imdb_id").distinct()
-        self._blend(films, empty.select("movie_id", "ratings", "rated", "rating_micros")) \
+        self._blend(films, film_state(empty)) \
             .write.mode("overwrite").parquet(self._path("movie", 0))
         self._commit(0)
         return 0
 
-    def apply(self, ratings_batch: DataFrame, batch_column: str | None = None) -> int:
-        """Merge a batch of ratings and re-blend the films it changes.
+    def apply(self, ratings: DataFrame, batch_column: str | None = None) -> int:
+        """Merge whole batches of ratings and re-blend the films they change.
 
-        Each row's batch id is ``batch_column`` (as text) or, by default, the
-        UTC day of ``rated_at``; rows of batch ids already applied are
-        skipped. The new per-film state is the old state and the batch's
-        partial state unioned and summed per ``movie_id`` (an upsert by key,
-        partially aggregated before the shuffle). Only films linked to a site
-        film of the batch are re-blended; every other movie row is carried
-        over unchanged. Returns the new committed version.
+        The given rows are read once, into their sums per batch and film. Those replace
+        the state's rows of the same batches. Returns the new committed version.
         """
         version = self._require_version()
-        old = self._state_rows(version)
-        old_batches = old.where(F.col("kind") == "batch").select("batch")
-        batch_id = F.col(batch_column).cast("string") if batch_column else utc_day("rated_at").cast("string")
-        keyed = ratings_batch.withColumn("batch", batch_id)
-        fresh = keyed.join(old_batches, "batch", "left_anti")
-        partial = batch_state(fresh)
-        films_state = (
-            old.where(F.col("kind") == "film").unionByName(partial)
-            .groupBy("movie_id").agg(
-                F.sum("ratings").alias("ratings"), F.sum("rated").alias("rated"),
-                F.sum("rating_micros").alias("rating_micros"))
-            .select(F.lit("film").alias("kind"), "movie_id", "ratings", "rated", "rating_micros",
-                    F.lit(None).cast("string").alias("batch"))
-        )
-        batches = old_batches.unionByName(fresh.select("batch")).distinct().select(
-            F.lit("batch").alias("kind"), F.lit(None).cast("bigint").alias("movie_id"),
-            F.lit(None).cast("bigint").alias("ratings"), F.lit(None).cast("bigint").alias("rated"),
-            F.lit(None).cast("bigint").alias("rating_micros"), "batch")
         new = version + 1
-        films_state.unionByName(batches).write.mode("overwrite").parquet(self._path("state", new))
-
-        state = self.spark.read.schema(STATE_SCHEMA).parquet(self._path("state", new)) \
-            .where(F.col("kind") == "film").select("movie_id", "ratings", "rated", "rating_micros")
+        batch_shares(ratings, batch_column).write.mode("overwrite").parquet(self._path("given", new))
+        given = self.spark.read.schema(SHARE_SCHEMA).parquet(self._path("given", new))
+        batches = given.select("batch").distinct()
+        old = self._shares(version)
+        same_batch = old["batch"].eqNullSafe(batches["batch"])
+        old.join(batches, same_batch, "left_anti").unionByName(given).write.mode("overwrite").parquet(self._path("state", new))
+
+        replaced = old.join(batches, same_batch, "left_semi")
+        changed_sites = given.select("movie_id").union(replaced.select("movie_id")).distinct()
         links = self.sources["ml_links"].select("movie_id", "imdb_id")
-        changed_sites = partial.select("movie_id").distinct()
         changed_films = links.join(changed_sites, "movie_id", "left_semi").select("imdb_id").distinct()
-        reblended = self._blend(changed_films, state)
+        reblended = self._blend(changed_films, film_state(self._shares(new)))
         kept = self.spark.read.parquet(self._path("movie", version)).join(changed_films, "imdb_id", "left_anti")
         kept.unionByName(reblended).write.mode("overwrite").parquet(self._path("movie", new))
         self._commit(new)
         return new
 
 
-def incremental_rating_refresh_job(spark: SparkSession, source_dir: str, state_root: str | None = None) -> DataFrame:
-    """Apply every day of the site ratings to fresh kept state; return the movie ratings.
+def incremental_rating_refresh_job(spark: SparkSession, source_dir: str, state_root: str | None = None,
+                                   batch_column: str | None = None, days: int = 2) -> DataFrame:
+    """Bring the kept rating state up to date with the ratings table; return the movie ratings.
 
-    All days go in one batch here; because the state is additive and keyed
-    by day, the result equals applying them one day at a time in day order.
+    A new state first takes the whole history but the last ``days`` batches, then those
+    one after the other, as daily runs would. A later run replaces every batch by what
+    the table now has of it, late rows included. ``batch_column`` names another batch
+    than the UTC day of ``rated_at``; the source table must have it.
     """
     sources = Sources(spark, source_dir)
     refresh = RatingRefresh(sources, state_root or new_work_dir(spark, "rating-state"))
+    ratings = sources.raw("ml_ratings") if batch_column else sources["ml_ratings"]
+    if refresh.committed_version() is not None:
+        refresh.apply(ratings, batch_column)
+        return refresh.movie().select("imdb_id", "average_rating")
     refresh.initialise()
-    refresh.apply(sources["ml_ratings"])
+    batch = F.col(batch_column).cast("string") if batch_column else utc_day("rated_at").cast("string")
+    last = [r["batch"] for r in ratings.select(batch.alias("batch")).distinct().orderBy(F.desc("batch")).limit(days).collect()]
+    refresh.apply(ratings.where(~F.coalesce(batch.isin(last), F.lit(False))), batch_column)
+    for day in sorted(d for d in last if d is not None):
+        refresh.apply(ratings.where(batch == day), batch_column)
     return refresh.movie().select("imdb_id", "average_rating")
 
 
 # --- weekly title refresh -------------------------------------------------
 
-CATALOGUE_FIELDS = ["title", "release_year", "length_minutes", "is_adult"]
+def merge_title_snapshot(movie: DataFrame, sources: Sources, state: DataFrame | None = None) -> DataFrame:
+    """The movie table after merging the current catalogue snapshot by ``imdb_id``.
 
+    Films of the snapshot are updated or inserted and all others deleted, so the
+    snapshot decides which rows there are. Ratings may have changed for any film, and are
+    attached to all from sums per site film: ``state`` if it is kept (see
+    :class:`RatingRefresh`), or else the ratings table aggregated once. The old
+    table gives the columns and their order.
+    """
+    s = sources
+    state = rating_state(s["ml_ratings"]) if state is None else state
+    current = attach_ratings_detail(s["title_basics"], s["title_ratings"], s["ml_links"], s["ml_movies"], state)
+    return blend_ratings(current).select(*movie.columns)
 
-def merge_title_snapshot(movie: DataFrame, sources: Sources) -> DataFrame:
-    """Merge the current catalogue snapshot into an existing movie table.
 
-    Films are compared by ``imdb_id`` on their catalogue fields (null-safe).
-    Unchanged films keep their rows; changed and new films are rebuilt and
-    re-blended from the current sources; films gone from the snapshot are
-    deleted.
+def weekly_title_refresh(movie_path: str, sources: Sources, state: DataFrame | None = None) -> DataFrame:
+    """Merge the current snapshot into the movie table stored at ``movie_path``, in place.
+
+    Nothing of the old rows is needed for the new ones, so the table can be overwritten.
     """
-    current = movie_base(sources["title_basics"])
-    old_fields = movie.select("imdb_id", *CATALOGUE_FIELDS).distinct()
-    new_fields = current.select("imdb_id", *CATALOGUE_FIELDS).distinct()
-    same = old_fields.alias("o").join(
-        new_fields.alias("n"),
-        [F.col("o.imdb_id") == F.col("n.imdb_id")]
-        + [F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")) for c in CATALOGUE_FIELDS],
-        "inner",
-    ).select(F.col("o.imdb_id").alias("imdb_id")).distinct()
-    kept = movie.join(same, "imdb_id", "left_semi")
-    changed_or_new = sources["title_basics"].where(
-        F.col("title_type") == "movie"
-    ).join(same, F.regexp_replace("tconst", "[^0-9]", "") == same.imdb_id, "left_anti")
-    s = sources
-    # Only the site films linked to changed or new films need their ratings
-    # rolled up; the rest of the ratings table is skipped before aggregating.
-    changed_ids = changed_or_new.select(F.regexp_replace("tconst", "[^0-9]", "").alias("imdb_id")).distinct()
-    links = s["ml_links"].select("movie_id", "imdb_id")
-    needed_sites = links.join(changed_ids, "imdb_id", "left_semi").select("movie_id").distinct()
-    ratings = s["ml_ratings"].join(needed_sites, "movie_id", "left_semi")
-    rebuilt = blend_ratings(attach_ratings_detail(
-        changed_or_new, s["title_ratings"], s["ml_links"], s["ml_movies"], rating_state(ratings)))
-    return kept.select(*MOVIE_COLUMNS).unionByName(rebuilt.select(*MOVIE_COLUMNS))
-
-
-def weekly_title_refresh(movie_path: str, sources: Sources) -> DataFrame:
-    """Merge the current snapshot into the movie table stored at ``movie_path``, in place."""
     movie = sources.spark.read.parquet(movie_path)
-    return replace_table(merge_title_snapshot(movie, sources), movie_path)
+    merge_title_snapshot(movie, sources, state).write.mode("overwrite").parquet(movie_path)
+    return sources.spark.read.parquet(movie_path)
+
+
+def weekly_title_refresh_job(spark: SparkSession, source_dir: str, movie_path: str) -> DataFrame:
+    """Bring a written movie table up to date with the source tables."""
+    return weekly_title_refresh(movie_path, Sources(spark, source_dir))

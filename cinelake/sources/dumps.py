@@ -70,11 +70,15 @@ def read_site_csv(spark: SparkSession, path: str, multiline: bool = False,
     return df
 
 
-def read_dump(spark: SparkSession, path: str, table: str, partitions: int | None = None) -> DataFrame:
-    """Read one source table from its dump file and conform it."""
+def read_dump(spark: SparkSession, path: str, table: str, partitions: int | None = None,
+              multiline: bool = False) -> DataFrame:
+    """Read one source table from its dump file and conform it.
+
+    Site files hold one record per line and are read in parallel; ``multiline`` is for
+    files with line breaks inside quoted fields, which one task reads whole.
+    """
     if table in CATALOGUE_TABLES:
         df = read_catalogue_dump(spark, path, partitions)
     else:
-        df = read_site_csv(spark, path, multiline=table in ("ml_movies", "ml_tags", "genome_tags"),
-                           partitions=partitions)
+        df = read_site_csv(spark, path, multiline=multiline, partitions=partitions)
     return conform(canonical_names(df, table), table)

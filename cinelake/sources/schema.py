@@ -6,6 +6,7 @@ before any row is read and a build can stop early with a clear message.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.sources.tables import REQUIRED_COLUMNS, MissingColumnsError, Sources
@@ -13,8 +14,10 @@ from cinelake.sources.tables import REQUIRED_COLUMNS, MissingColumnsError, Sourc
 
 def _present_columns(sources: Sources, table: str) -> set[str]:
     try:
-        return set(sources.raw(table).columns)
-    except Exception:
+        return set(sources.stored_columns(table))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
 
 

@@ -209,6 +209,12 @@ class Sources:
             raise ValueError(f"unknown source format {self.fmt}")
         return canonical_names(df, table)
 
+    def stored_columns(self, table: str) -> list[str]:
+        """Column names as stored; those of dump files as the dump reader names them."""
+        if table in self.frames or self.fmt != "parquet" or self.root is None:
+            return self.raw(table).columns if table in self.frames or self.root is not None else []
+        return self.spark.read.parquet(f"{self.root.rstrip('/')}/{table}.parquet").columns
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self.frames:
             self.frames[table] = conform(self.raw(table), table)

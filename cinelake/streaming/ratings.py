@@ -1,8 +1,8 @@
 """Site ratings as a stream: a running per-film rollup and watermarked
 per-day counts.
 
-Streams read Parquet files as they land in a folder (``pathGlobFilter``
-selects the table's files when the folder holds other tables too). Progress
+Streams read Parquet files as they land in a table, be it a single file or a
+folder of part files. Progress
 and aggregation state live in the query's checkpoint folder, which must be
 on shared storage; a stopped query restarted on the same checkpoint resumes
 from its last committed batch without losing or doubling rows.
@@ -10,6 +10,7 @@ from its last committed batch without losing or doubling rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,15 +21,33 @@ from cinelake.session import new_work_dir
 from cinelake.sources.tables import SOURCE_COLUMNS
 
 RATING_SCHEMA = ", ".join(f"{c} {t}" for c, t in SOURCE_COLUMNS["ml_ratings"])
+UPDATE_SCHEMA = "movie_id bigint, ratings bigint, rated bigint, rating_micros bigint, batch_id bigint"
+DAY_SCHEMA = "day date, ratings bigint, rated bigint, films bigint"
 TAG_SCHEMA = ", ".join(f"{c} {t}" for c, t in SOURCE_COLUMNS["ml_tags"])
 
 
-def read_table_stream(spark: SparkSession, folder: str, schema: str, file_glob: str | None = None,
+def table_pattern(source_dir: str, table: str) -> str:
+    """A path pattern for one source table, stored as a file or as a folder of part files.
+
+    File streams accept a single file only through a pattern.
+    """
+    return f"{source_dir.rstrip('/')}/{table}.parque[t]"
+
+
+def read_stream_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has written so far; an empty table if it has written nothing."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_table_stream(spark: SparkSession, folder: str, schema: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table from ``folder``."""
+    """Stream the Parquet files of one table from ``folder`` (or a path pattern)."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -66,7 +85,7 @@ def start_rating_rollup(ratings: DataFrame, output_path: str, checkpoint_path: s
 
 def read_rating_rollup(spark: SparkSession, output_path: str) -> DataFrame:
     """The current rollup: for each film, its totals from the latest batch."""
-    updates = spark.read.parquet(output_path)
+    updates = read_stream_output(spark, output_path, UPDATE_SCHEMA)
     latest = updates.groupBy("movie_id").agg(
         F.max_by(F.struct("ratings", "rated", "rating_micros"), "batch_id").alias("s"))
     state = latest.select("movie_id", "s.ratings", "s.rated", "s.rating_micros")
@@ -76,7 +95,7 @@ def read_rating_rollup(spark: SparkSession, output_path: str) -> DataFrame:
 def streaming_rating_rollup_job(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the site ratings table through the running rollup; return the result."""
     root = work_dir or new_work_dir(spark, "rating-stream")
-    stream = read_table_stream(spark, source_dir, RATING_SCHEMA, "ml_ratings.parquet")
+    stream = read_table_stream(spark, table_pattern(source_dir, "ml_ratings"), RATING_SCHEMA)
     start_rating_rollup(stream, f"{root}/rollup", f"{root}/checkpoint").awaitTermination()
     return read_rating_rollup(spark, f"{root}/rollup")
 
@@ -114,6 +133,6 @@ def watermarked_daily_rating_counts_job(spark: SparkSession, source_dir: str, wo
                                         lateness: str = "2 days") -> DataFrame:
     """Stream the ratings table through the watermarked daily counts; return closed days."""
     root = work_dir or new_work_dir(spark, "daily-stream")
-    stream = read_table_stream(spark, source_dir, RATING_SCHEMA, "ml_ratings.parquet")
+    stream = read_table_stream(spark, table_pattern(source_dir, "ml_ratings"), RATING_SCHEMA)
     start_watermarked_daily_counts(stream, f"{root}/days", f"{root}/checkpoint", lateness).awaitTermination()
-    return spark.read.parquet(f"{root}/days")
+    return read_stream_output(spark, f"{root}/days", DAY_SCHEMA)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cinelake.operators.model import build_usertag
 from cinelake.session import new_work_dir
 from cinelake.sources import Sources
-from cinelake.streaming.ratings import TAG_SCHEMA, read_table_stream
+from cinelake.streaming.ratings import TAG_SCHEMA, read_stream_output, read_table_stream, table_pattern
 
 
 def start_usertag_append(tags: DataFrame, ml_links: DataFrame, output_path: str, checkpoint_path: str,
@@ -31,7 +31,8 @@ def start_usertag_append(tags: DataFrame, ml_links: DataFrame, output_path: str,
 def streaming_usertag_append_job(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the tag table into the user tag table; return what was appended."""
     root = work_dir or new_work_dir(spark, "usertag-stream")
-    tags = read_table_stream(spark, source_dir, TAG_SCHEMA, "ml_tags.parquet")
+    tags = read_table_stream(spark, table_pattern(source_dir, "ml_tags"), TAG_SCHEMA)
     links = Sources(spark, source_dir)["ml_links"]
     start_usertag_append(tags, links, f"{root}/usertag", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/usertag")
+    columns = ", ".join(f"{name} {kind}" for name, kind in build_usertag(tags, links).dtypes)
+    return read_stream_output(spark, f"{root}/usertag", columns)

@@ -75,3 +75,26 @@ def test_arrival_batches_keep_late_rows(spark, scratch):
     applied = ratings.where(utc_day("rated_at").isin(days))
     assert_same_rows(refresh.state().collect(), rating_state(applied).collect(), "arrival batches")
     assert {r.batch for r in refresh.applied_batches().collect()} == {"2027-01-01", "2027-01-02"}
+
+
+def test_second_run_takes_late_rows(spark, scratch):
+    whole = Sources(spark, os.path.join(data_root(), "sf0.001"))
+    ratings = whole["ml_ratings"]
+    refresh = RatingRefresh(whole, scratch)
+    refresh.initialise()
+    refresh.apply(ratings.where("pmod(user_id, 10) > 0"))
+    for _ in range(2):
+        refresh.apply(ratings)
+        assert_same_rows(refresh.state().collect(), rating_state(ratings).collect(), "state")
+    assert_same_rows(refresh.movie().collect(), movie_table(whole).collect(), "movie")
+
+
+def test_title_merge_takes_changed_ratings_and_links(spark):
+    current = Sources(spark, os.path.join(data_root(), "sf0.001"))
+    earlier = Sources(spark, None, frames={
+        "title_basics": current["title_basics"].where("tconst not like '%5'"),
+        "title_ratings": current["title_ratings"].withColumn("average_rating", F.lit("1.0")),
+        "ml_links": current["ml_links"].where("pmod(movie_id, 3) > 0"),
+        "ml_movies": current["ml_movies"], "ml_ratings": current["ml_ratings"],
+    })
+    assert_same_rows(merge_title_snapshot(movie_table(earlier), current).collect(), movie_table(current).collect(), "movie")

@@ -17,8 +17,10 @@ from cinelake.streaming.ratings import (
     read_table_stream,
     start_rating_rollup,
     start_watermarked_daily_counts,
+    streaming_rating_rollup_job,
+    watermarked_daily_rating_counts_job,
 )
-from cinelake.streaming.usertag import start_usertag_append
+from cinelake.streaming.usertag import start_usertag_append, streaming_usertag_append_job
 from tests.conftest import assert_same_rows, data_root
 
 
@@ -81,3 +83,18 @@ def test_watermark_closes_days_and_drops_late_rows(spark, scratch):
     assert got[epoch + datetime.timedelta(days=20)] == (1, 1, 1)
     assert epoch + datetime.timedelta(days=30) not in got
     assert spark.read.parquet(out).where(F.col("ratings") < 0).count() == 0
+
+
+def test_table_stored_as_folder_streams_like_a_file(spark, scratch):
+    source = os.path.join(data_root(), "sf0.001")
+    for table in ("ml_ratings", "ml_tags", "ml_links"):
+        spark.read.parquet(os.path.join(source, f"{table}.parquet")).repartition(3).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    for job in (streaming_rating_rollup_job, watermarked_daily_rating_counts_job, streaming_usertag_append_job):
+        assert_same_rows(job(spark, scratch).collect(), job(spark, source).collect(), job.__name__)
+
+
+def test_stream_without_rows_gives_empty_tables(spark, scratch):
+    for table, schema in (("ml_ratings", RATING_SCHEMA), ("ml_tags", TAG_SCHEMA), ("ml_links", "movie_id bigint, imdb_id string, tmdb_id bigint")):
+        spark.createDataFrame([], schema).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    for job in (streaming_rating_rollup_job, watermarked_daily_rating_counts_job, streaming_usertag_append_job):
+        assert job(spark, scratch).collect() == []
