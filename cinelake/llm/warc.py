@@ -50,9 +50,13 @@ def write_archive(pages: DataFrame, path: str) -> None:
     fetched = pages.select("page_id", "url", body.alias("payload")).withColumn("sha256", F.sha2("payload", 256))
     newest = fetched.groupBy("sha256").agg(F.max("page_id").alias("newest"))
 
-    # One page per digest brings the bytes; only rows that repeat an id and its payload can still be double.
-    chosen = fetched.join(newest.withColumnRenamed("sha256", "of").hint("shuffle_hash"), (F.col("sha256") == F.col("of")) & F.col("page_id").eqNullSafe(F.col("newest")), "left_semi")
-    chosen.select("sha256", "page_id", "payload").dropDuplicates(["sha256", "page_id"]).drop("page_id").write.parquet(f"{path}/payloads")
+    # One page per digest brings the bytes; only rows that repeat an id and its payload can still be double. Both steps
+    # use the same two plain columns, so the payloads move once.
+    bearer = F.coalesce(F.col("page_id").cast("string"), F.lit("none")).alias("bearer")
+    chosen = fetched.select("sha256", bearer, "payload")
+    wanted = newest.select("sha256", F.coalesce(F.col("newest").cast("string"), F.lit("none")).alias("bearer"))
+    chosen = chosen.join(wanted.hint("shuffle_hash"), ["sha256", "bearer"], "left_semi").dropDuplicates(["sha256", "bearer"])
+    chosen.select("sha256", "payload").write.parquet(f"{path}/payloads")
 
     records = fetched.select("page_id", "url", "sha256", F.sha1("payload").alias("sha1"), F.octet_length("payload").cast("long").alias("bytes")).join(newest, "sha256")
     revisit = (F.col("bytes") >= LEAST_REVISIT) & ~F.col("page_id").eqNullSafe(F.col("newest"))
