@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.frames import fresh_name, source, with_results
+from cinelake.llm.frames import fresh_name, source, stored, with_results
 from cinelake.llm.words import batches
 
 BUCKETS = 1 << 12
@@ -57,8 +57,8 @@ def _vectors(texts: Sequence[str | None], rarity: np.ndarray) -> np.ndarray:
     return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
 
 
-def _rarity(known: DataFrame) -> np.ndarray:
-    """How rare each bucket's n-grams are, over all given texts.
+def _rarity(known: DataFrame) -> tuple[np.ndarray, DataFrame]:
+    """How rare each bucket's n-grams are over all given texts, and the texts per language.
 
     Document frequencies are averaged over languages, so that the most common
     language's own n-grams do not pass for uninformative ones.
@@ -76,11 +76,12 @@ def _rarity(known: DataFrame) -> np.ndarray:
             yield pd.DataFrame({"lang": lang, "bucket": np.arange(BUCKETS + 1), "texts": total})
 
     counts = known.select("lang", "text").mapInPandas(count, "lang string, bucket int, texts long").groupBy("lang", "bucket").agg(F.sum("texts").alias("texts"))
+    counts = stored(counts, "grams")  # read twice below, counted once
     sizes = counts.where(F.col("bucket") == BUCKETS).select(F.col("lang").alias("language"), F.col("texts").alias("all"))
     shares = counts.join(sizes, F.col("lang") == F.col("language")).groupBy("bucket").agg(F.avg(F.col("texts") / F.col("all")).alias("share")).toPandas()
     table = np.ones(BUCKETS + 1)
     table[shares["bucket"]] = shares["share"]
-    return (np.log(1 / (table[:-1] + 1e-4)) + 0.05).astype(np.float32)
+    return (np.log(1 / (table[:-1] + 1e-4)) + 0.05).astype(np.float32), sizes
 
 
 def _cluster(vectors: np.ndarray, wanted: int) -> np.ndarray:
@@ -105,9 +106,10 @@ def fit(known: DataFrame, order: Column, text_col: str = "text", lang_col: str =
     task of its own. Rows with a null text or language are not used.
     """
     usable = known.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(order).alias("at")).dropna(subset=["text", "lang"])
-    rarity = _rarity(usable)
-    sizes = usable.groupBy(F.col("lang").alias("language")).agg(F.count("*").alias("rows"))
-    chosen = usable.join(sizes, F.col("lang") == F.col("language")).where(F.pmod("at", F.lit(1_000_000)) * F.col("rows") < SAMPLE * 1_000_000)
+    rarity, sizes = _rarity(usable)
+    # One row a language, far smaller than the centroids that the driver holds anyway. Sent to all tasks, it lets them
+    # pick the sample where they read, so that only the sample moves and no language gathers in one task.
+    chosen = usable.join(F.broadcast(sizes), F.col("lang") == F.col("language")).where(F.pmod("at", F.lit(1_000_000)) * F.col("all") < SAMPLE * 1_000_000)
 
     def learn(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["at", "text"])
