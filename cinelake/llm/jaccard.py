@@ -10,8 +10,10 @@ reaches a threshold. Comparing all pairs is out of the question, so:
    n-gram comes earliest. In a group of edited copies that is the least edited
    one, so a few comparisons per text join nearly the whole group.
 3. The join on prefix n-grams then looks only at pairs that are still in
-   different groups. Length and position filters act inside the join, a suffix
-   filter before the sets are compared, and each pair is compared once.
+   different groups. Length and position filters act inside the join. The suffix
+   filter then bounds how much two sets differ from one or two bits per n-gram, so
+   that whole sets move only for pairs that are almost surely similar, and each pair
+   is compared once.
 
 No link is lost: a pair that is never compared is already in one group. Work
 grows with the texts and with the pairs *between* groups, not with the square of
@@ -26,6 +28,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from cinelake.llm.components import connected_components
 from cinelake.llm.frames import source, stored
@@ -33,8 +36,6 @@ from cinelake.llm.words import batches, combine, encode, hash_words
 
 #: n-gram counts are kept by hash bucket; the table has this size for any corpus.
 RARITY_BUCKETS = 1 << 20
-#: The suffix filter compares how many n-grams fall into each of so many hash ranges.
-RANGES = 16
 #: Size of the bit map that marks the texts whose whole sets are compared.
 MEMBER_BITS = 1 << 22
 
@@ -67,6 +68,36 @@ def _set_key(grams: np.ndarray) -> bytes | None:
     return b"".join(int(h.sum(dtype=np.uint64)).to_bytes(8, "big") for h in halves)
 
 
+def _parities(grams: np.ndarray) -> bytes:
+    """Whether an odd number of n-grams falls into each hash bucket, with a bucket or two per n-gram.
+
+    Every n-gram that only one of two sets has changes one bit, so the bits that differ
+    are at most as many as the n-grams that the sets do not share.
+    """
+    buckets = max(64, 1 << (len(grams) - 1).bit_length())
+    counts = np.bincount((grams & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.packbits(counts.astype(np.uint8) & 1).tobytes()
+
+
+@F.pandas_udf(LongType())
+def _differing(a: pd.Series, b: pd.Series) -> pd.Series:
+    """The number of differing parity bits; the longer row of bits is folded to the length of the shorter."""
+
+    def count(x: bytes, y: bytes) -> int:
+        width = min(len(x), len(y))
+        rows = np.frombuffer(x + y, dtype=np.uint8).reshape(-1, width)
+        return int(np.bitwise_count(np.bitwise_xor.reduce(rows, axis=0)).sum())
+
+    return pd.Series([count(x, y) for x, y in zip(a, b, strict=True)], dtype="int64")
+
+
+def _rare_first(grams: np.ndarray, counts: np.ndarray, wanted: int) -> np.ndarray:
+    """The first n-grams in the order of their counts, then of their hashes."""
+    rare = counts <= np.partition(counts, wanted - 1)[wanted - 1]
+    grams, counts = grams[rare], counts[rare]
+    return grams[np.lexsort((grams, counts))[:wanted]]
+
+
 def _bucket(grams: np.ndarray) -> np.ndarray:
     return (np.asarray(grams, dtype=np.uint64) % np.uint64(RARITY_BUCKETS)).astype(np.int64)
 
@@ -104,14 +135,26 @@ def _prefix_length(count: int, percent: int) -> int:
     return count - -(-percent * count // 100) + 1
 
 
+def _attached(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+    """Pairs (a, b) with columns of both sides from a table that has one row per key."""
+    for side in "ab":
+        named = table.select(F.col("key").alias(f"{side}_key"), *(F.col(c).alias(f"{side}_{c}") for c in columns))
+        pairs = pairs.join(named, F.col(side) == F.col(f"{side}_key")).drop(f"{side}_key")
+    return pairs
+
+
+def _keys(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+
+
 def _members(texts: DataFrame, pairs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
-    """(key, grams, ranges): the whole sets that some pair needs.
+    """(key, grams): the whole sets that some pair needs.
 
     Texts stay where they are read. A bit map of fixed size, by hash of the id, tells
     each task which of its texts can be meant; the few others that it lets through go
     in the join with the wanted sets.
     """
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(classes, "key"), "wanted")
+    wanted = stored(_keys(pairs).join(classes, "key"), "wanted")
     place = F.pmod(F.xxhash64("id"), F.lit(MEMBER_BITS))
     bit = place + 1  # bit maps count from 1
     maps = wanted.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
@@ -123,38 +166,22 @@ def _members(texts: DataFrame, pairs: DataFrame, classes: DataFrame, size: int)
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             meant = frame["text"][shared.value[frame["place"]].astype(bool)]
-            rows = [
-                (_set_key(grams), grams.view(np.int64), np.bincount((grams >> np.uint64(60)).astype(np.int64), minlength=RANGES).astype(np.int32))
-                for grams in shingle_sets(meant, size)
-                if len(grams)
-            ]
-            yield pd.DataFrame(rows, columns=["key", "grams", "ranges"])
-
-    found = texts.select(place.alias("place"), "text").mapInPandas(describe, "key binary, grams array<long>, ranges array<int>")
-    return stored(found.join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"]), "members")
+            rows = [(_set_key(grams), grams.view(np.int64)) for grams in shingle_sets(meant, size) if len(grams)]
+            yield pd.DataFrame(rows, columns=["key", "grams"])
 
+    found = texts.select(place.alias("place"), "text").mapInPandas(describe, "key binary, grams array<long>")
+    return stored(found.join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"]), "members")
 
-def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough.
-
-    The suffix filter goes first, on counts per hash range only: how far those differ is
-    the least number of n-grams that the two sets do not share.
-    """
-
-    def attached(pairs: DataFrame, *columns: str) -> DataFrame:
-        for side in "ab":
-            named = members.select(F.col("key").alias(f"{side}_key"), *(F.col(c).alias(f"{side}_{c}") for c in columns))
-            pairs = pairs.join(named, F.col(side) == F.col(f"{side}_key")).drop(f"{side}_key")
-        return pairs
-
-    def size(side: str) -> Column:
-        return F.aggregate(f"{side}_ranges", F.lit(0), lambda total, n: total + n)
 
-    near = attached(pairs, "ranges")
-    differing = F.aggregate(F.zip_with("a_ranges", "b_ranges", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, n: total + n)
-    near = near.where(differing <= size("a") + size("b") - 2 * _overlap(size("a"), size("b"), percent)).select("a", "b")
+def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough: first the suffix filter, then the whole sets."""
+    sketches = sets.select("key", "n", "parities").join(_keys(pairs), "key", "left_semi").dropDuplicates(["key"])
+    apart = F.col("a_n") + F.col("b_n") - 2 * _overlap(F.col("a_n"), F.col("b_n"), percent)
+    near = _attached(pairs, sketches, "n", "parities").where(_differing("a_parities", "b_parities") <= apart)
+    near = stored(near.select("a", "b"), "near")
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
-    return attached(near, "grams").where(shared >= _overlap(F.size("a_grams"), F.size("b_grams"), percent)).select("a", "b")
+    whole = _attached(near, _members(texts, near, classes, size), "grams")
+    return whole.where(shared >= _overlap(F.size("a_grams"), F.size("b_grams"), percent)).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -175,15 +202,15 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for frame in frames:
             rows = []
             for grams in shingle_sets(frame["text"], size):
-                first = grams[:0]
+                first, parities = grams[:0], None
                 if len(grams):
-                    counts = rarity.value[_bucket(grams)]
-                    first = grams[np.lexsort((grams, counts))[: _prefix_length(len(grams), percent)]]
-                rows.append((len(grams), _set_key(grams), first.view(np.int64)))
-            yield frame[["id"]].join(pd.DataFrame(rows, columns=["n", "key", "prefix"], index=frame.index))
+                    first = _rare_first(grams, rarity.value[_bucket(grams)], _prefix_length(len(grams), percent))
+                    parities = _parities(grams)
+                rows.append((len(grams), _set_key(grams), first.view(np.int64), parities))
+            yield frame[["id"]].join(pd.DataFrame(rows, columns=["n", "key", "prefix", "parities"], index=frame.index))
 
     id_type = texts.schema["id"].dataType.simpleString()
-    sets = stored(texts.mapInPandas(describe, f"id {id_type}, n int, key binary, prefix array<long>"), "sets")
+    sets = stored(texts.mapInPandas(describe, f"id {id_type}, n int, key binary, prefix array<long>, parities binary"), "sets")
     classes = sets.where("key is not null").groupBy("key").agg(F.min("id").alias("id"))
     chosen = sets.join(classes.hint("shuffle_hash"), (sets["key"] == classes["key"]) & sets["id"].eqNullSafe(classes["id"]), "left_semi")
     postings = chosen.select("key", "n", F.posexplode("prefix").alias("at", "gram"))
@@ -203,12 +230,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return joined.select(F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b"))
 
     stars = stored(pairs(shared, shared.where("rank = pivot"), F.col("l.key") != F.col("r.key")).distinct(), "pairs")
-    links = stored(_verified(stars, _members(texts, stars, classes, size), percent), "links")
+    links = stored(_verified(stars, texts, sets, classes, size, percent), "links")
     groups = connected_components(links)
     placed = shared.join(groups, shared["key"] == groups["node"], "left").select(shared["*"], F.coalesce("component", "key").alias("group"))
     placed = stored(placed, "placed")
     across = stored(pairs(placed, placed, F.col("l.group") < F.col("r.group")).distinct(), "pairs")
-    more = _verified(across, _members(texts, across, classes, size), percent)
+    more = _verified(across, texts, sets, classes, size, percent)
     groups = connected_components(links.union(more))
 
     labelled = sets.join(groups, sets["key"] == groups["node"], "left").select("id", "n", "key", F.coalesce("component", "key").alias("group"))
