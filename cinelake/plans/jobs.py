@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.operators import analytics, approx, clean, model, quality, ratings
+from cinelake.operators import analytics, approx, clean, crosswalk, model, quality, ratings, reporting
 from cinelake.plans.build import build_film_model_job, write_movie_by_year_job
 from cinelake.plans.refresh import incremental_rating_refresh_job
+from cinelake.session import new_work_dir
 from cinelake.sources import Sources
 from cinelake.sources import source_schema_check as _schema_check
 from cinelake.streaming.ratings import streaming_rating_rollup_job, watermarked_daily_rating_counts_job
@@ -497,3 +498,24 @@ def popular_films(spark: SparkSession, source_dir: str, k: int = 100) -> DataFra
 def film_rating_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site film: rows at each rating value."""
     return analytics.film_rating_histogram(open_sources(spark, source_dir)["ml_ratings"])
+
+
+# --- reports ----------------------------------------------------------------
+
+def film_dashboard_table(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write one reporting row per film, replacing the previous table; return the written rows."""
+    path = output_path or new_work_dir(spark, "film-dashboard")
+    reporting.film_dashboard(model.build_film_model(open_sources(spark, source_dir))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def genre_rating_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often and how well site users rated each genre, per year of rating."""
+    s = open_sources(spark, source_dir)
+    return reporting.genre_rating_trends(s["ml_ratings"], s["ml_links"], _moviegenre(s))
+
+
+def repair_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each site film's catalogue title, also where its link is missing or damaged."""
+    s = open_sources(spark, source_dir)
+    return crosswalk.repair_crosswalk(s["ml_movies"], s["ml_links"], s["title_basics"])

@@ -642,3 +642,64 @@ ORDER BY votes DESC, imdb_id ASC LIMIT 100
 FILM_RATING_HISTOGRAM = """
 SELECT movie_id, rating, count(*) AS rows FROM ml_ratings GROUP BY movie_id, rating
 """
+
+GENRE_RATING_TRENDS = f"""
+WITH moviegenre AS ({BUILD_MOVIEGENRE_TABLE}),
+trends AS (
+    SELECT g.genre, CAST(year(to_timestamp(r.rated_at) AT TIME ZONE 'UTC') AS INT) AS rating_year,
+           count(*) AS ratings, sum(CAST(r.rating AS DECIMAL(18, 6))) AS total
+    FROM ml_ratings r JOIN ml_links l USING (movie_id) JOIN moviegenre g ON g.imdb_id = l.imdb_id
+    WHERE r.rating IS NOT NULL
+    GROUP BY ALL
+)
+SELECT genre, rating_year, ratings, CAST(total AS DOUBLE) / ratings AS avg_rating,
+       row_number() OVER (PARTITION BY rating_year ORDER BY ratings DESC, genre) AS popularity_rank
+FROM trends
+"""
+
+FILM_DASHBOARD_TABLE = f"""
+WITH movie AS ({BUILD_MOVIE_TABLE}), moviegenre AS ({BUILD_MOVIEGENRE_TABLE}), usertag AS ({BUILD_USERTAG_TABLE}),
+credits AS ({DIRECTOR_CREDITS}), genome AS ({TOP_GENOME_TAGS_PER_FILM}),
+tag_counts AS (SELECT imdb_id, tag, count(*) AS n FROM usertag WHERE tag IS NOT NULL GROUP BY ALL),
+genres AS (SELECT imdb_id, list(DISTINCT genre ORDER BY genre) AS items FROM moviegenre GROUP BY ALL),
+directors AS (SELECT imdb_id, list(DISTINCT name ORDER BY name) AS items FROM credits WHERE name IS NOT NULL GROUP BY ALL),
+user_tags AS (SELECT imdb_id, list(tag ORDER BY n DESC, tag)[1:5] AS items FROM tag_counts GROUP BY ALL),
+genome_tags AS (SELECT imdb_id, list(tag ORDER BY tag_rank) AS items FROM genome WHERE tag_rank <= 5 GROUP BY ALL)
+SELECT m.imdb_id, m.title, m.release_year, m.average_rating, coalesce(g.items, []) AS genres, coalesce(d.items, []) AS directors,
+       coalesce(u.items, []) AS user_tags, coalesce(t.items, []) AS genome_tags
+FROM movie m LEFT JOIN genres g USING (imdb_id) LEFT JOIN directors d USING (imdb_id)
+LEFT JOIN user_tags u USING (imdb_id) LEFT JOIN genome_tags t USING (imdb_id)
+"""
+
+REPAIR_CROSSWALK = r"""
+WITH titles AS (
+    SELECT regexp_replace(tconst, '[^0-9]', '', 'g') AS imdb_id, title_type, try_cast(start_year AS INT) AS year, primary_title, original_title
+    FROM title_basics
+),
+linked AS (
+    SELECT l.movie_id, coalesce(t.imdb_id, p.imdb_id) AS imdb_id, CASE WHEN t.imdb_id IS NULL THEN 'padded' ELSE 'link' END AS method
+    FROM ml_links l LEFT JOIN titles t ON t.imdb_id = l.imdb_id
+    LEFT JOIN titles p ON length(l.imdb_id) < 7 AND p.imdb_id = lpad(l.imdb_id, 7, '0')
+    WHERE t.imdb_id IS NOT NULL OR p.imdb_id IS NOT NULL
+),
+films AS (
+    SELECT movie_id, CAST(regexp_extract(title, '\(([0-9]{4})\)\s*$', 1) AS INT) AS year,
+           regexp_replace(title, '\s*\([0-9]{4}\)\s*$', '') AS name
+    FROM ml_movies WHERE regexp_matches(title, '\([0-9]{4}\)\s*$') AND movie_id NOT IN (SELECT movie_id FROM linked)
+),
+names AS (
+    SELECT imdb_id, year, unnest([primary_title, original_title]) AS name FROM titles
+    WHERE title_type = 'movie' AND imdb_id NOT IN (SELECT imdb_id FROM linked)
+),
+pairs AS (
+    SELECT DISTINCT f.movie_id, n.imdb_id FROM films f JOIN names n ON f.year = n.year
+    AND regexp_replace(trim(regexp_replace(lower(f.name), '\s+', ' ', 'g')), '^(.*), (the|a|an)$', '\2 \1')
+      = regexp_replace(trim(regexp_replace(lower(n.name), '\s+', ' ', 'g')), '^(.*), (the|a|an)$', '\2 \1')
+),
+single AS (
+    SELECT movie_id, imdb_id, 'title' AS method FROM pairs
+    QUALIFY count(*) OVER (PARTITION BY movie_id) = 1 AND count(*) OVER (PARTITION BY imdb_id) = 1
+),
+found AS (SELECT * FROM linked UNION ALL SELECT * FROM single)
+SELECT m.movie_id, f.imdb_id, coalesce(f.method, 'none') AS method FROM ml_movies m LEFT JOIN found f USING (movie_id)
+"""

@@ -10,6 +10,8 @@ from its last committed batch without losing or doubling rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,19 +64,22 @@ def running_rollup(ratings: DataFrame) -> DataFrame:
     )
 
 
-def start_rating_rollup(ratings: DataFrame, output_path: str, checkpoint_path: str,
-                        available_now: bool = True) -> StreamingQuery:
+def start_rating_rollup(ratings: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True,
+                        after_batch: Callable[[int], None] | None = None) -> StreamingQuery:
     """Keep the per-film rollup up to date as ratings arrive.
 
     Update mode emits only the films a batch touched, with their running
     totals from the state store. Each batch is written as its own
     ``batch_id`` partition with dynamic overwrite, so a batch re-run after a
-    failure replaces its own output and nothing is counted twice.
+    failure replaces its own output and nothing is counted twice. ``after_batch`` is
+    called with the number of each batch once its output is written.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(output_path))
+        if after_batch:
+            after_batch(batch_id)
 
     writer = (running_rollup(ratings).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path).foreachBatch(upsert))

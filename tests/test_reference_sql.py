@@ -80,6 +80,9 @@ CASES = [
     (jobs.user_rating_profile, ref.USER_RATING_PROFILE),
     (jobs.popular_films, ref.POPULAR_FILMS),
     (jobs.film_rating_histogram, ref.FILM_RATING_HISTOGRAM),
+    (jobs.film_dashboard_table, ref.FILM_DASHBOARD_TABLE),
+    (jobs.genre_rating_trends, ref.GENRE_RATING_TRENDS),
+    (jobs.repair_crosswalk, ref.REPAIR_CROSSWALK),
 ]
 
 
