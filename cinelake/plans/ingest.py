@@ -21,7 +21,7 @@ from cinelake.sources.tables import OPTIONAL_TABLES
 
 def ingest_dumps(spark: SparkSession, dump_dir: str, parquet_dir: str, partitions: int | None = None,
                  tables: list[str] | None = None) -> DataFrame:
-    """Convert every dump table to Parquet; return rows written per table.
+    """Convert every dump table to Parquet; return each table's rows and null values as written.
 
     The optional crew table is skipped when its dump is absent.
     """
@@ -38,11 +38,11 @@ def ingest_dumps(spark: SparkSession, dump_dir: str, parquet_dir: str, partition
         spread = df.repartition(partitions) if partitions else df.hint("rebalance")
         spread.write.mode("overwrite").parquet(path)
         written.append(table)
-    parts = [
-        spark.read.parquet(f"{parquet_dir.rstrip('/')}/{t}.parquet").agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(t).alias("table_name"), "rows")
-        for t in written
-    ]
+    parts = []
+    for table in written:
+        df = spark.read.parquet(f"{parquet_dir.rstrip('/')}/{table}.parquet")
+        nulls = sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0).cast("bigint"))
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows"), nulls.alias("nulls")).select(F.lit(table).alias("table_name"), "rows", "nulls"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
