@@ -13,6 +13,11 @@ Weekly title refresh
     A new catalogue snapshot is merged into the existing movie table by ``imdb_id``:
     new films are inserted, films no longer present deleted, and all others take the
     snapshot's fields and the current ratings of both sources.
+
+Model refresh
+    All six written tables are brought up to date with the sources. The new tables are
+    written aside, checked and compared with the old ones; then those that changed are
+    replaced. A failed check leaves every old table as it was.
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions import utc_day
+from cinelake.operators.model import MODEL_TABLES, build_film_model
+from cinelake.operators.quality import enforce_gate, quality_gate
 from cinelake.operators.ratings import (
     MOVIE_COLUMNS,
     attach_ratings_detail,
@@ -30,8 +37,9 @@ from cinelake.operators.ratings import (
     rating_micros,
     rating_state,
 )
+from cinelake.plans.build import read_model_table, table_path, write_model
 from cinelake.session import new_work_dir
-from cinelake.sources import Sources
+from cinelake.sources import Sources, require_source_columns
 
 
 # --- daily rating refresh -------------------------------------------------
@@ -213,3 +221,44 @@ def weekly_title_refresh(movie_path: str, sources: Sources, state: DataFrame | N
 def weekly_title_refresh_job(spark: SparkSession, source_dir: str, movie_path: str) -> DataFrame:
     """Bring a written movie table up to date with the source tables."""
     return weekly_title_refresh(movie_path, Sources(spark, source_dir))
+
+
+# --- model refresh ----------------------------------------------------------
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(row_count, added, removed) of a table that changed; repeated rows count each.
+
+    Equal rows are counted before they are shuffled, nulls being equal to each other.
+    """
+    both = after.withColumn("_now", F.lit(1)).unionByName(before.withColumn("_now", F.lit(-1)))
+    rows = both.groupBy(*after.columns).agg(F.count_if(F.col("_now") > 0).alias("_rows"), F.sum("_now").alias("_change"))
+    return rows.agg(*(
+        F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(name)
+        for name, value in {
+            "row_count": F.col("_rows"),
+            "added": F.greatest(F.col("_change"), F.lit(0)),
+            "removed": F.greatest(-F.col("_change"), F.lit(0)),
+        }.items()
+    ))
+
+
+def refresh_film_model(sources: Sources, output_root: str) -> DataFrame:
+    """Bring the model written at ``output_root`` up to date; return each table's changes.
+
+    Raises :class:`~cinelake.operators.quality.QualityGateError` before any table is
+    replaced. A run that stops while replacing is simply repeated.
+    """
+    spark = sources.spark
+    require_source_columns(sources)
+    aside, report = new_work_dir(spark, "model-aside"), new_work_dir(spark, "model-changes")
+    write_model(build_film_model(sources), aside)
+    movie, name = read_model_table(spark, aside, "movie"), read_model_table(spark, aside, "name")
+    enforce_gate(quality_gate(sources["title_basics"], movie, sources["name_basics"], name))
+    for table in MODEL_TABLES:
+        after = read_model_table(spark, aside, table)
+        changes = row_changes(read_model_table(spark, output_root, table), after)
+        changes.select(F.lit(table).alias("table_name"), "*").write.mode("append").parquet(report)
+    changes = spark.read.parquet(report)
+    for row in changes.where("added > 0 or removed > 0").collect():
+        read_model_table(spark, aside, row.table_name).write.mode("overwrite").parquet(table_path(output_root, row.table_name))
+    return changes
