@@ -22,8 +22,9 @@ import sys
 from cinelake.plans import jobs
 from cinelake.plans.build import build_film_model_job
 from cinelake.plans.ingest import ingest_dumps
-from cinelake.plans.refresh import incremental_rating_refresh_job, weekly_title_refresh_job
+from cinelake.plans.refresh import incremental_rating_refresh_job, refresh_film_model, weekly_title_refresh_job
 from cinelake.session import build_session
+from cinelake.sources import Sources
 
 
 def job_names() -> list[str]:
@@ -54,6 +55,9 @@ def main(argv: list[str] | None = None) -> int:
     titles = sub.add_parser("refresh-titles", help="merge the current catalogue into a written movie table")
     titles.add_argument("source_dir")
     titles.add_argument("movie_path")
+    model = sub.add_parser("refresh-model", help="bring all six written model tables up to date with the sources")
+    model.add_argument("source_dir")
+    model.add_argument("output_root")
     ingest = sub.add_parser("ingest", help="convert raw dump files into Parquet source tables")
     ingest.add_argument("dump_dir")
     ingest.add_argument("parquet_dir")
@@ -71,6 +75,8 @@ def main(argv: list[str] | None = None) -> int:
             result.show(args.show, truncate=False)
     elif args.command == "ingest":
         ingest_dumps(spark, args.dump_dir, args.parquet_dir, args.partitions).show(truncate=False)
+    elif args.command == "refresh-model":
+        refresh_film_model(Sources(spark, args.source_dir), args.output_root).show(truncate=False)
     elif args.command == "refresh-titles":
         weekly_title_refresh_job(spark, args.source_dir, args.movie_path).show(truncate=False)
     else:
