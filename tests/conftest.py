@@ -46,7 +46,7 @@ def scratch():
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for table in SOURCE_COLUMNS:
+    for table in [*SOURCE_COLUMNS, "dump_lines"]:
         path = os.path.join(folder, f"{table}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
