@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.frames import source
 
-#: A rendered row holds the turns of one stretch of so many turn numbers.
+#: Turns are summed and put in order in rows that each hold a stretch of so many turn numbers.
 TURNS_PER_ROW = 1_000
+#: A text of more characters continues in a further part, as one value cannot hold any length.
+CHARS_PER_PART = 1 << 26
 
 
 def _hash(seed: int) -> Column:
@@ -52,17 +54,30 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return whole.groupBy("a", "b", "n").agg(F.min("conv_id").alias("conv_id")).join(proper, ["a", "b", "n"], "left_anti").select("conv_id")
 
 
-def render(turns: DataFrame) -> DataFrame:
+def render(turns: DataFrame, part_chars: int = CHARS_PER_PART) -> DataFrame:
     """(conv_id, part, n_turns, text): each conversation's turns between role markers.
 
-    A null role is written as ``unknown`` and a null text as nothing. A conversation
-    of more than ``TURNS_PER_ROW`` turns continues in further parts.
+    Turns without a number come last. A null role is written as ``unknown`` and a
+    null text as nothing. Each conversation is one text that ends with ``<|end|>``.
+    Only one of more than ``part_chars`` characters continues in further parts,
+    which make up its text in the order of ``part``; the last of them has the end.
     """
-    part = F.coalesce(F.floor(F.col("turn") / TURNS_PER_ROW), F.lit(2**62)).cast("long")
-    turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    grouped = turns.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+    stretch = F.coalesce(F.floor(F.col("turn") / TURNS_PER_ROW), F.lit(2**62)).cast("long")
+    turn = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    grouped = turns.groupBy("conv_id", stretch.alias("stretch")).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
     marked = F.transform("turns", lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n")))
-    return grouped.select("conv_id", "part", F.size("turns").alias("n_turns"), F.concat(F.array_join(marked, ""), F.lit("<|end|>")).alias("text"))
+    pieces = grouped.select("conv_id", "stretch", F.size("turns").alias("n"), F.array_join(marked, "").alias("text"))
+
+    in_order = Window.partitionBy("conv_id").orderBy("stretch")
+    before = F.coalesce(F.sum(F.length("text")).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = pieces.select("*", F.floor(before / part_chars).alias("part"), F.lead("stretch").over(in_order).isNull().alias("last"))
+    parts = placed.groupBy("conv_id", "part").agg(
+        F.sum("n").cast("int").alias("n_turns"),
+        F.sort_array(F.collect_list(F.struct("stretch", "text"))).alias("pieces"),
+        F.max("last").alias("last"),
+    )
+    end = F.when(F.col("last"), "<|end|>").otherwise("")
+    return parts.select("conv_id", "part", "n_turns", F.concat(F.array_join(F.col("pieces.text"), ""), end).alias("text"))
 
 
 def training_chats(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,6 +64,17 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert texts[3, 3] == "<|user|>\na\n<|user|>\nb\n<|user|>\nc\n<|end|>"
 
 
+def test_a_conversation_is_one_text_with_one_end(spark):
+    # Chat turns made up for the test: 1 crosses a multiple of 1,000 and has turns without a number, 2 has no others.
+    turns = [(1, t, "user", str(t)) for t in (2_000, 999, 1_000, 998)] + [(1, None, "user", "x"), (1, None, None, "y"), (2, None, "user", "z")]
+    logged = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    numbered = "".join(f"<|user|>\n{t}\n" for t in (998, 999, 1_000, 2_000))
+    whole = {1: f"{numbered}<|unknown|>\ny\n<|user|>\nx\n<|end|>", 2: "<|user|>\nz\n<|end|>"}
+    assert sorted((r.conv_id, r.n_turns, r.text) for r in render(logged).collect()) == [(1, 6, whole[1]), (2, 1, whole[2])]
+    parts = sorted((r.conv_id, r.part, r.text) for r in render(logged, part_chars=20).collect())
+    assert len(parts) > 2 and {c: "".join(text for conv, _, text in parts if conv == c) for c in (1, 2)} == whole
+
+
 def test_language_of_held_out_texts(spark):
     words = {"en": "the of and with house water", "de": "der und nicht straße wasser über", "fr": "le être garçon où eau maison"}
     rng = random.Random(2)
