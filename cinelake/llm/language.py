@@ -4,7 +4,8 @@ A text becomes a vector of hashed byte n-grams, weighted by how rare each n-gram
 is among the corpus's training documents (TF-IDF) and scaled to length 1. Every
 language has a few centroids, found by clustering a bounded sample of its
 documents, so a language may hold several kinds of text. A text gets the language
-of the centroid with the highest cosine, or none if even that one is too far.
+of the centroid with the highest cosine, or none if even that one is too far: each
+centroid learns from its own documents how far a text of its language can be.
 """
 
 from __future__ import annotations
@@ -24,7 +25,11 @@ BUCKETS = 1 << 12
 GRAM_SIZES = (2, 3)
 #: Centroids per language, and about how many documents of a language they are clustered from.
 CENTROIDS, SAMPLE = 4, 600
+#: A centroid reaches down to this share of the cosine that all but the farthest hundredth of its documents have.
+REACH = 0.75
 UNKNOWN = "und"
+#: n-gram rarity, language of each centroid, centroids, and the least cosine that each accepts.
+Model = tuple[np.ndarray, list[str], np.ndarray, np.ndarray]
 _LETTER = re.compile(r"[^\W\d_]")
 #: ASCII signs and digits say nothing about the language; they count as spaces.
 _BLANK = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -98,8 +103,22 @@ def _cluster(vectors: np.ndarray, wanted: int) -> np.ndarray:
     return centres[sizes >= min(sizes.max(), len(vectors) / (2 * wanted))]
 
 
-def fit(known: DataFrame, order: Column, text_col: str = "text", lang_col: str = "lang") -> tuple[np.ndarray, list[str], np.ndarray]:
-    """Learn (n-gram rarity, language of each centroid, centroids) from labelled texts.
+def _least_cosine(members: np.ndarray) -> float:
+    """The cosine below which a text is too far from the centroid of these documents.
+
+    Each is compared with the centre of the others, as new texts have no part in it
+    either. A single document tells no distance, so its centroid takes every text.
+    """
+    if len(members) < 2:
+        return 0.0
+    total = members.sum(axis=0, dtype=np.float64)
+    along = members @ total
+    cosines = (along - 1) / np.sqrt(np.maximum(total @ total - 2 * along + 1, 1e-9))
+    return max(REACH * float(np.quantile(cosines, 0.01)), 0.0)
+
+
+def fit(known: DataFrame, order: Column, text_col: str = "text", lang_col: str = "lang") -> Model:
+    """Learn a model from labelled texts.
 
     Rarity counts all given texts. Centroids come from about ``SAMPLE`` documents a
     language, picked by the hash of ``order``, and each language is clustered by a
@@ -113,29 +132,35 @@ def fit(known: DataFrame, order: Column, text_col: str = "text", lang_col: str =
 
     def learn(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["at", "text"])
-        centres = _cluster(_vectors(frame["text"].tolist(), rarity), CENTROIDS)
-        return pd.DataFrame({"lang": frame["lang"].iloc[0], "centre": [c.astype(np.float32).tobytes() for c in centres]})
+        vectors = _vectors(frame["text"].tolist(), rarity)
+        centres = _cluster(vectors, CENTROIDS)
+        nearest = (vectors @ centres.T).argmax(axis=1)
+        least = [_least_cosine(vectors[nearest == k]) for k in range(len(centres))]
+        return pd.DataFrame({"lang": frame["lang"].iloc[0], "centre": [c.astype(np.float32).tobytes() for c in centres], "least": least})
 
-    found = chosen.select("text", "lang", "at").groupBy("lang").applyInPandas(learn, "lang string, centre binary").toPandas()
+    found = chosen.select("text", "lang", "at").groupBy("lang").applyInPandas(learn, "lang string, centre binary, least double").toPandas()
     found = found.sort_values(["lang", "centre"])
     centres = np.frombuffer(b"".join(found["centre"]), dtype=np.float32).reshape(-1, BUCKETS)
-    return rarity, found["lang"].tolist(), centres
+    return rarity, found["lang"].tolist(), centres, found["least"].to_numpy(dtype=np.float64)
 
 
-def identify(docs: DataFrame, model: tuple[np.ndarray, list[str], np.ndarray], text_col: str = "text", least: float = 0.0) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the cosine with the nearest centroid (0 to 1).
+def identify(docs: DataFrame, model: Model, text_col: str = "text", least: float | None = None) -> DataFrame:
+    """Add ``lang_pred``, ``score``, the cosine with the nearest centroid (0 to 1), and ``lang_nearest``.
 
-    ``und`` with score 0 stands for a null text, one without a letter, and any text
-    when nothing was learned; also for one whose cosine is below ``least``, which
-    keeps its score. Equal cosines go to the first language by name. Other columns
-    stay; columns already named like the results are replaced.
+    ``lang_nearest`` is the language of that centroid, however far it is. ``lang_pred``
+    is the same, or ``und`` for a text whose cosine is below the least that the
+    centroid has learned to accept, or below ``least`` if given. Both are ``und`` with
+    score 0 for a null text, one without a letter, and any text when nothing was
+    learned. Equal cosines go to the first language by name. Other columns stay;
+    columns already named like the results are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, nearest string")
     def nearest(frames: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        rarity, languages, centres = shared.value
+        rarity, languages, centres, learned = shared.value
         names = np.array([*languages, UNKNOWN], dtype=object)
+        bounds = np.append(learned, 0.0) if least is None else np.full(len(names), least)
         for texts in frames:
             parts = []
             for at in range(0, len(texts), 256):
@@ -144,17 +169,22 @@ def identify(docs: DataFrame, model: tuple[np.ndarray, list[str], np.ndarray], t
                 cosine = _vectors(some, rarity) @ centres.T if languages else np.zeros((len(some), 1))
                 best = cosine.argmax(axis=1)
                 score = np.where(worded, np.clip(cosine.max(axis=1), 0, 1), 0.0)
-                parts.append(pd.DataFrame({"lang": names[np.where(worded & (score >= least), best, len(languages))], "score": score}))
-            yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"lang": [], "score": []})
+                near, accepted = (names[np.where(which, best, len(languages))] for which in (worded, worded & (score >= bounds[best])))
+                parts.append(pd.DataFrame({"lang": accepted, "score": score, "nearest": near}))
+            yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"lang": [], "score": [], "nearest": []})
 
     name = fresh_name(docs, "nearest")
     found = docs.withColumn(name, nearest(F.col(text_col)))
-    return with_results(found, {"lang_pred": F.col(name)["lang"], "score": F.col(name)["score"]}).drop(name)
+    return with_results(found, {"lang_pred": F.col(name)["lang"], "score": F.col(name)["score"], "lang_nearest": F.col(name)["nearest"]}).drop(name)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The language of every document, learned from four fifths of the labelled ones."""
+    """The language of every document, learned from four fifths of the labelled ones.
+
+    ``lang_pred`` is the nearest language; ``lang_accepted`` is ``und`` where even that is too far.
+    """
     docs = source(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = fit(docs.where(~held_out), F.col("doc_id"))
-    return identify(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    found = identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang_nearest").alias("lang_pred"), "score", F.col("lang_pred").alias("lang_accepted"))

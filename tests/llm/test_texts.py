@@ -85,6 +85,18 @@ def test_language_of_held_out_texts(spark):
     assert all(r.lang_pred == (r.lang if r.doc_id < 900 else "und") and 0 <= r.score <= 1 for r in found)
 
 
+def test_texts_in_no_learned_language_are_rejected(spark):
+    words = {"en": "the of and with house water", "de": "der und nicht straße wasser über"}
+    rng = random.Random(2)
+    rows = [(k, " ".join(rng.choices(words[lang].split(), k=30)), lang) for k, lang in enumerate(list(words) * 20)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id"))
+    # The second text is gibberish made up for the test.
+    strange = [(1, "vesi talo mutta kun hän olivat sitten järven"), (2, "qzx jvkw xxqj pfzk wqjx kzvq"), (3, rows[0][1])]
+    found = {r.doc_id: r for r in language.identify(spark.createDataFrame(strange, "doc_id long, text string"), model).collect()}
+    assert [found[k].lang_pred for k in (1, 2, 3)] == ["und", "und", "en"]
+    assert all(r.lang_nearest in words and r.score > 0 for r in found.values())
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(k, " ".join(f"{rng.choice(['alpha', 'beta', 'gamma'])}{'!!' if k % 2 else ','}" for _ in range(25)), 1 - k % 2) for k in range(120)]
