@@ -18,7 +18,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.frames import source
@@ -26,7 +26,7 @@ from cinelake.llm.words import batches, combine, encode, hash_words
 
 #: Numbers of 16 bits from the paragraph digests, and from the phrases.
 EXACT_LANES, PHRASE_LANES = 32, 256
-#: Neighbouring documents are found within ranges of about so many ids.
+#: Neighbouring documents are found within ranges of ids that hold about so many documents.
 IDS_PER_RANGE = 20_000
 
 
@@ -75,6 +75,25 @@ def _edited(text: str, following: str) -> str:
     return text[: len(text) - half] + following[:half]
 
 
+def _borders(rows: DataFrame) -> list[int]:
+    """Ids, largest first, that cut the rows into ranges of about ``IDS_PER_RANGE`` documents, however the ids lie."""
+    ranges = rows.agg(F.count("id")).first()[0] // IDS_PER_RANGE + 1
+    if ranges == 1:
+        return []
+    shares = [k / ranges for k in range(1, ranges)]
+    # The accuracy keeps each border within a twentieth of a range.
+    found = rows.agg(F.percentile_approx("id", shares, max(10_000, 20 * ranges))).first()[0]
+    return sorted(set(found), reverse=True)
+
+
+def _range_of(borders: list[int]) -> Column:
+    """How many borders lie above the id, by binary search; null ids come after all ranges."""
+    above = F.lit(borders).cast("array<long>")
+    steps = F.lit([1 << k for k in reversed(range(len(borders).bit_length()))]).cast("array<int>")
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(above, at + step - 1) > F.col("id"), at + step).otherwise(at))
+    return F.when(F.col("id").isNull(), len(borders) + 1).otherwise(found).cast("long")
+
+
 def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint every document, an edited form of it, and compare both with the next document.
 
@@ -84,17 +103,12 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     document follows itself. Returns (id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited, near_next).
 
-    Ids are cut into ranges, each handled in order by one task. A range also gets
+    Ids are cut into ranges of about as many documents, each handled in order by one task. A range also gets
     a copy of the first document of the range after it, so that every text moves
     once and no task sees more than its range.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    low, high, count = rows.agg(F.min("id"), F.max("id"), F.count("*")).first()
-    ranges = count // IDS_PER_RANGE + 1
-    width = ((high or 0) - (low or 0)) // ranges + 1
-    # Range 0 has the largest ids; null ids come after all others.
-    part = F.coalesce(F.floor((F.lit(high) - F.col("id")) / F.lit(width)), F.lit(ranges)).cast("long")
-    rows = rows.withColumn("part", part)
+    rows = rows.withColumn("part", _range_of(_borders(rows)))  # range 0 has the largest ids
 
     firsts = rows.groupBy("part").agg(F.max(F.struct("id", "text")).alias("top"))  # one row per range
     final = rows.agg(F.max("part")).first()[0]

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from cinelake.llm.components import connected_components
 from cinelake.llm.fingerprints import compare_with_next, fingerprints
@@ -79,3 +82,19 @@ def test_edited_text_is_closer_than_the_next(spark):
         assert found[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest() and found[i].n_chars == len(text)
     assert all(found[i].near_edited > 0.3 > found[i].near_next for i in range(2, 6))
     assert compare_with_next(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_documents_spread_over_tasks_however_their_ids_lie(spark, monkeypatch):
+    monkeypatch.setattr("cinelake.llm.fingerprints.IDS_PER_RANGE", 50)
+    ids = [-(10**15), *range(400), *range(10**12, 10**12 + 100), 10**17]
+    texts = {i: f"text {i}" for i in [*ids, None]}
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        found = compare_with_next(spark.createDataFrame([(i, t, "en") for i, t in texts.items()], DOCS)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(coalesce)
+    order = [*sorted(ids, reverse=True), None]
+    edited = {i: texts[i][: len(texts[i]) - len(texts[i]) // 2] + texts[j][: len(texts[i]) // 2] for i, j in zip(order, [*order[1:], order[0]], strict=True)}
+    assert {r.id: r.edited_sha256 for r in found} == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in edited.items()}
+    assert len(found) == len(order) and max(Counter(r.task for r in found).values()) < len(order) / 2
