@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -32,6 +33,9 @@ PART_CHARS = 50_000
 #: Tokens on each side of a cut in the first window; covers the longest special token.
 WINDOW = 16
 
+#: Python takes four signs for white space that the split pattern does not.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{20000,}")
+
 _codecs: dict[str, Codec] = {}
 
 
@@ -51,7 +55,15 @@ class Codec:
         return _codecs[file]
 
     def encode(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, allowed_special="all")
+        """All token ids. Very long white space, which the split pattern cannot take, is cut as the pattern would."""
+        parts, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1  # the last one goes with what follows
+            parts.append(self.encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"))
+            parts.append(np.array(self.encoding._encode_single_piece(text[run.start() : end]), dtype=np.uint32))
+            at = end
+        parts.append(self.encoding.encode_to_numpy(text[at:], allowed_special="all"))
+        return np.concatenate(parts)
 
     def bytes_of(self, ids: Sequence[int]) -> bytes:
         return self.encoding.decode_bytes(ids)
@@ -67,14 +79,15 @@ class Codec:
         while True:
             start, end = max(len(left) - reach, 0), min(reach, len(right))
             before, after = self.bytes_of(left[start:]), self.bytes_of(right[:end])
-            # A character's bytes may lie in two tokens; the window must not begin or end inside one. Nor may it
-            # end in white space, which is split by what follows.
-            whole = not _continues(before) and (end == len(right) or not (_continues(self.bytes_of(right[end : end + 1])) or after.decode("utf-8", "ignore")[-1:].isspace()))
-            if whole:
-                window = self.encode((before + after).decode("utf-8", "surrogatepass"))
-                if (start == 0 or window[0] == left[start]) and (end == len(right) or window[-1] == right[end - 1]):
-                    return np.concatenate((left[:start], window, right[end:]))
-            reach = reach * 2 if whole else reach + 1
+            if _continues(before) or (end < len(right) and _continues(self.bytes_of(right[end : end + 1]))):
+                reach += 1  # a character's bytes may lie in a few tokens; the window must not begin or end inside one
+                continue
+            reach *= 2
+            if end < len(right) and after.decode("utf-8", "ignore")[-1:].isspace():
+                continue  # white space is split by what follows
+            window = self.encode((before + after).decode("utf-8", "surrogatepass"))
+            if (start == 0 or window[0] == left[start]) and (end == len(right) or window[-1] == right[end - 1]):
+                return np.concatenate((left[:start], window, right[end:]))
 
     def join_all(self, parts: Sequence[np.ndarray]) -> np.ndarray:
         """Join neighbours pairwise until one encoding is left."""
@@ -111,7 +124,7 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFram
     short = with_results(docs.where(~long), {"tokens": ids(F.col(text_col))})
 
     # The checkpoint fixes the row numbers, so a part always finds its text again, whatever is lost meanwhile.
-    row, part = fresh_name(docs, "row"), fresh_name(docs, "part")
+    row = fresh_name(docs, "row")
     rest = docs.where(long).withColumn(row, F.monotonically_increasing_id()).checkpoint()
     cuts = F.sequence(F.lit(0), F.floor((F.length(text_col) - 1) / PART_CHARS).cast("int"))
     parts = rest.select(row, F.col(text_col).alias("text"), F.explode(cuts).alias("part"))
@@ -122,9 +135,10 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFram
         tokens = Codec.named(file).join_all([t.astype(np.uint32) for t in frame.sort_values("part")["tokens"]])
         return pd.DataFrame({"row": frame["row"][:1], "joined": [tokens.astype(np.int32)]})
 
-    joined = parts.groupBy("row").applyInPandas(join, "row long, joined array<int>").withColumnRenamed("row", part)
-    texts = rest.join(joined.withColumnRenamed("joined", f"{part}_tokens"), F.col(row) == F.col(part))
-    return short.unionByName(with_results(texts, {"tokens": F.col(f"{part}_tokens")}).drop(row, part, f"{part}_tokens"))
+    ids_of, whole = fresh_name(docs, "ids_of"), fresh_name(docs, "whole")
+    joined = parts.groupBy("row").applyInPandas(join, "row long, joined array<int>").toDF(ids_of, whole)
+    texts = rest.join(joined, F.col(row) == F.col(ids_of))
+    return short.unionByName(with_results(texts, {"tokens": F.col(whole)}).drop(row, ids_of, whole))
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:

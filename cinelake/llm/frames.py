@@ -38,3 +38,12 @@ def with_results(frame: DataFrame, results: dict[str, Column]) -> DataFrame:
     names = {name.lower() for name in results}
     kept = [F.col(f"`{c}`") for c in frame.columns if c.lower() not in names]
     return frame.select(*kept, *(column.alias(name) for name, column in results.items()))
+
+
+def spread(order: Column) -> Column:
+    """A number from 0 to 1 for each row, evenly spread by the hash of ``order``.
+
+    Taking the rows below a share gives a sample of that size, the same for the same
+    rows. All 64 bits of the hash count, so even a billionth of the rows can be taken.
+    """
+    return F.xxhash64(order) / F.lit(2.0**64) + 0.5

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.frames import fresh_name, source, stored, with_results
+from cinelake.llm.frames import fresh_name, source, spread, stored, with_results
 from cinelake.llm.words import batches
 
 BUCKETS = 1 << 12
@@ -124,11 +124,11 @@ def fit(known: DataFrame, order: Column, text_col: str = "text", lang_col: str =
     language, picked by the hash of ``order``, and each language is clustered by a
     task of its own. Rows with a null text or language are not used.
     """
-    usable = known.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(order).alias("at")).dropna(subset=["text", "lang"])
+    usable = known.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), spread(order).alias("at")).dropna(subset=["text", "lang"])
     rarity, sizes = _rarity(usable)
     # One row a language, far smaller than the centroids that the driver holds anyway. Sent to all tasks, it lets them
     # pick the sample where they read, so that only the sample moves and no language gathers in one task.
-    chosen = usable.join(F.broadcast(sizes), F.col("lang") == F.col("language")).where(F.pmod("at", F.lit(1_000_000)) * F.col("all") < SAMPLE * 1_000_000)
+    chosen = usable.join(F.broadcast(sizes), F.col("lang") == F.col("language")).where(F.col("at") * F.col("all") <= SAMPLE)
 
     def learn(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["at", "text"])

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.frames import fresh_name, source, with_results
+from cinelake.llm.frames import fresh_name, source, spread, with_results
 from cinelake.llm.words import batches, combine, encode, hash_words
 
 #: Hash buckets for n-grams, size of their vectors.
@@ -97,8 +97,7 @@ def fit(labelled: DataFrame, text_col: str, label_col: str, order: Column, rows:
     """
     usable = labelled.where(F.col(label_col).isin(0, 1))
     count = usable.count()
-    chance = F.pmod(F.xxhash64(order), F.lit(1_000_000)) < int(1_000_000 * min(1.0, rows / max(count, 1)))
-    sample = usable.where(chance).select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"), F.xxhash64(order, F.lit(1)).alias("at"))
+    sample = usable.where(spread(order) <= rows / max(count, 1)).select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"), F.xxhash64(order, F.lit(1)).alias("at"))
 
     def learn(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["at", "label"])

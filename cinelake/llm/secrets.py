@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.frames import source
+from cinelake.llm.frames import fresh_name, source
 from cinelake.session import new_work_dir
 
 _ASSIGNED = r"""(?i:(?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -104,7 +104,8 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
 def redact(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """Replace every secret in the documents' texts by a mark; all else stays as it is."""
     found = scan(docs.select(F.col(id_col).alias("path"), F.col(text_col).alias("text")), ledger)
-    hits = found.where(F.size("spans") > 0).select("blob", "spans").dropDuplicates(["blob"]).select(F.col("blob").alias("secret_blob"), F.col("spans").alias("secret_spans"))
+    blob, spans = fresh_name(docs, "blob"), fresh_name(docs, "spans")
+    hits = found.where(F.size("spans") > 0).select("blob", "spans").dropDuplicates(["blob"]).toDF(blob, spans)
     text = F.col(text_col)
 
     def step(state: Column, span: Column) -> Column:
@@ -112,7 +113,7 @@ def redact(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str =
         piece = F.when(span["start"] >= state["at"], F.concat(F.substring(text, state["at"] + 1, begin - state["at"]), F.lit(mark))).otherwise(F.lit(""))
         return F.struct(end.alias("at"), F.concat(state["text"], piece).alias("text"))
 
-    clean = F.aggregate("secret_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
-    joined = docs.join(hits, F.sha2(F.coalesce(text, F.lit("")), 256) == F.col("secret_blob"), "left")
-    changed = F.when(F.col("secret_spans").isNull(), text).otherwise(clean)
+    clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
+    joined = docs.join(hits, F.sha2(F.coalesce(text, F.lit("")), 256) == F.col(blob), "left")
+    changed = F.when(F.col(spans).isNull(), text).otherwise(clean)
     return joined.select(*(changed.alias(c) if c.lower() == text_col.lower() else F.col(f"`{c}`") for c in docs.columns))
