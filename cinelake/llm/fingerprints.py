@@ -28,6 +28,8 @@ from cinelake.llm.words import batches, combine, encode, hash_words
 EXACT_LANES, PHRASE_LANES = 32, 256
 #: Neighbouring documents are found within ranges of ids that hold about so many documents.
 IDS_PER_RANGE = 20_000
+#: From so many ranges on, they grow instead, so that their borders stay a short list.
+MOST_RANGES = 20_000
 
 
 def fingerprints(texts: Sequence[bytes]) -> np.ndarray:
@@ -77,7 +79,7 @@ def _edited(text: str, following: str) -> str:
 
 def _borders(rows: DataFrame) -> list[int]:
     """Ids, largest first, that cut the rows into ranges of about ``IDS_PER_RANGE`` documents, however the ids lie."""
-    ranges = rows.agg(F.count("id")).first()[0] // IDS_PER_RANGE + 1
+    ranges = min(rows.agg(F.count("id")).first()[0] // IDS_PER_RANGE + 1, MOST_RANGES)
     if ranges == 1:
         return []
     shares = [k / ranges for k in range(1, ranges)]
@@ -108,14 +110,16 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     once and no task sees more than its range.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    rows = rows.withColumn("part", _range_of(_borders(rows)))  # range 0 has the largest ids
+    borders = _borders(rows)
+    rows = rows.withColumn("part", _range_of(borders))  # range 0 has the largest ids
 
     firsts = rows.groupBy("part").agg(F.max(F.struct("id", "text")).alias("top"))  # one row per range
     final = rows.agg(F.max("part")).first()[0]
     before = F.coalesce(F.lag("part").over(Window.orderBy("part")), F.lit(final))
     heads = firsts.select(F.lit(None).cast("long").alias("id"), F.col("top.text").alias("text"), before.alias("part"), F.lit(1).alias("last"))
     dealt = rows.withColumn("last", F.lit(0)).unionByName(heads)
-    dealt = dealt.repartition("part").sortWithinPartitions("part", "last", F.col("id").desc_nulls_last(), F.col("text").desc())
+    # By range and not by hash, which would give some tasks several parts and others none.
+    dealt = dealt.repartitionByRange(len(borders) + 2, "part").sortWithinPartitions("part", "last", F.col("id").desc_nulls_last(), F.col("text").desc())
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
