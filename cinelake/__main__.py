@@ -4,6 +4,7 @@
     python -m cinelake query NAME SOURCE_DIR [--output PATH] [--show N]
     python -m cinelake refresh-ratings SOURCE_DIR STATE_ROOT [--batch-column NAME]
     python -m cinelake refresh-titles SOURCE_DIR MOVIE_PATH
+    python -m cinelake refresh-model SOURCE_DIR OUTPUT_ROOT [--partitions N]
     python -m cinelake ingest DUMP_DIR PARQUET_DIR [--partitions N]
 
 On a cluster, ship the package and submit this file:
@@ -58,6 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     model = sub.add_parser("refresh-model", help="bring all six written model tables up to date with the sources")
     model.add_argument("source_dir")
     model.add_argument("output_root")
+    model.add_argument("--partitions", type=int, default=3, help="range partitions (files) per written table")
     ingest = sub.add_parser("ingest", help="convert raw dump files into Parquet source tables")
     ingest.add_argument("dump_dir")
     ingest.add_argument("parquet_dir")
@@ -76,7 +78,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "ingest":
         ingest_dumps(spark, args.dump_dir, args.parquet_dir, args.partitions).show(truncate=False)
     elif args.command == "refresh-model":
-        refresh_film_model(Sources(spark, args.source_dir), args.output_root).show(truncate=False)
+        refresh_film_model(Sources(spark, args.source_dir), args.output_root, args.partitions).show(truncate=False)
     elif args.command == "refresh-titles":
         weekly_title_refresh_job(spark, args.source_dir, args.movie_path).show(truncate=False)
     else:

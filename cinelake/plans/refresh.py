@@ -1,28 +1,26 @@
-"""Refreshes that update a built movie table instead of rebuilding it.
+"""Refreshes that update written tables instead of rebuilding them.
 
 Daily rating refresh
     Site ratings are kept as additive sums per batch and film: row count, non-null
     count and exact rating sum. By default a batch is one UTC day of ``rated_at``. A
     batch given again replaces its earlier share, so repeating it changes nothing and
-    a day that has grown since is brought up to date. Each run writes a new version of
-    the state and of the movie table and then commits it; an uncommitted version left
-    by a stopped run is written again by the next one. Only films linked to site films
-    whose sums changed are re-blended; the other movie rows are kept.
+    a day that has grown since is brought up to date. A run writes only the differences
+    from the sums so far and the movie rows of the films they concern.
 
 Weekly title refresh
-    A new catalogue snapshot is merged into the existing movie table by ``imdb_id``:
-    new films are inserted, films no longer present deleted, and all others take the
-    snapshot's fields and the current ratings of both sources.
+    A new catalogue snapshot is merged into the movie table by ``imdb_id``: new films
+    are inserted, films no longer present deleted, and rows that differ in a field or
+    in their blended rating updated. Unchanged films are not written.
 
 Model refresh
     All six written tables are brought up to date with the sources. The new tables are
     written aside, checked and compared with the old ones; then those that changed are
-    replaced. A failed check leaves every old table as it was.
+    replaced. A failed check leaves every old table as it was. A run stopped while it
+    replaces tables is simply repeated.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,15 +35,17 @@ from cinelake.operators.ratings import (
     rating_micros,
     rating_state,
 )
-from cinelake.plans.build import read_model_table, table_path, write_model
+from cinelake.plans.build import DEFAULT_PARTITIONS, read_model_table, table_path, write_model
+from cinelake.plans.versions import MOST_VERSIONS, KeyedTable, Versions
 from cinelake.session import new_work_dir
 from cinelake.sources import Sources, require_source_columns
+from cinelake.sources.tables import read_or_empty
 
 
 # --- daily rating refresh -------------------------------------------------
 
+SUMS = ["ratings", "rated", "rating_micros"]
 SHARE_SCHEMA = "batch string, movie_id bigint, ratings bigint, rated bigint, rating_micros bigint"
-COMMIT_SCHEMA = "committed boolean, version int"
 
 
 def batch_shares(ratings: DataFrame, batch_column: str | None = None) -> DataFrame:
@@ -61,18 +61,19 @@ def batch_shares(ratings: DataFrame, batch_column: str | None = None) -> DataFra
     )
 
 
-def film_state(shares: DataFrame) -> DataFrame:
-    """Per-film sums over all batches."""
-    return shares.groupBy("movie_id").agg(*(F.sum(c).alias(c) for c in ("ratings", "rated", "rating_micros")))
+def _added_up(shares: DataFrame, *keys: str) -> DataFrame:
+    """Sums by the given columns, without those that cancel out."""
+    sums = shares.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in SUMS))
+    return sums.where(" or ".join(f"{c} <> 0" for c in SUMS))
 
 
 class RatingRefresh:
-    """Kept site-rating state and the movie table it blends into.
+    """Kept site-rating sums and the movie table they blend into.
 
-    Under ``state_root`` every run creates version N: the sums per batch and film in
-    ``state-vN`` and the movie table in ``movie-vN``. A version counts only once its
-    marker is written to ``commits``, so a run stopped part-way leaves an uncommitted
-    version that the next run simply writes again.
+    Every run adds to a log, under ``state_root``, by how much the sums per batch and film
+    have changed; adding up the log gives the sums. The movie table is a
+    :class:`~cinelake.plans.versions.KeyedTable` beside it. A run counts once its marker
+    is written, so one stopped part-way is simply repeated.
 
     A batch must be given whole, since it replaces what the state has of it. A feed that
     delivers only new rows, late ones for old days included, should name its own batch
@@ -82,45 +83,34 @@ class RatingRefresh:
     def __init__(self, sources: Sources, state_root: str):
         self.sources = sources
         self.spark = sources.spark
-        self.root = state_root.rstrip("/")
-
-    def _path(self, kind: str, version: int) -> str:
-        return f"{self.root}/{kind}-v{version}"
+        self.log = Versions(self.spark, state_root)
+        self.movies = KeyedTable(self.spark, f"{self.log.root}/movie", "imdb_id")
 
     def committed_version(self) -> int | None:
-        """The latest committed version (one small aggregate), or None."""
-        try:
-            commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                return None
-            raise
-        latest = commits.agg(F.max("version")).first()[0]
-        return None if latest is None else int(latest)
-
-    def _commit(self, version: int) -> None:
-        marker = self.spark.range(1).select(F.lit(True).alias("committed"), F.lit(version).alias("version"))
-        (marker.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(f"{self.root}/commits"))
-
-    def _shares(self, version: int) -> DataFrame:
-        return self.spark.read.schema(SHARE_SCHEMA).parquet(self._path("state", version))
+        """The latest committed version (one small read), or None."""
+        found = self.log.latest()
+        return None if found is None else found.version
+
+    def _committed(self):
+        found = self.log.latest()
+        if found is None:
+            raise ValueError(f"no committed rating state under {self.log.root}")
+        return found
+
+    def _shares(self) -> DataFrame:
+        """The log: changes of the sums per batch and film."""
+        found = self._committed()
+        return self.log.read("shares", found.base, found.version, SHARE_SCHEMA)
 
     def state(self) -> DataFrame:
         """Per-film additive state of the committed version."""
-        return film_state(self._shares(self._require_version()))
+        return _added_up(self._shares(), "movie_id")
 
     def applied_batches(self) -> DataFrame:
-        return self._shares(self._require_version()).select("batch").distinct()
+        return _added_up(self._shares(), "batch").select("batch")
 
     def movie(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("movie", self._require_version()))
-
-    def _require_version(self) -> int:
-        version = self.committed_version()
-        if version is None:
-            raise ValueError(f"no committed rating state under {self.root}")
-        return version
+        return self.movies.read(int(self._committed().detail))
 
     def _blend(self, films: DataFrame, state: DataFrame) -> DataFrame:
         s = self.sources
@@ -132,38 +122,36 @@ class RatingRefresh:
     def initialise(self) -> int:
         """Version 0: no site ratings applied; movie blended from catalogue ratings only."""
         if self.committed_version() is not None:
-            return self._require_version()
-        empty = self.spark.createDataFrame([], SHARE_SCHEMA)
-        empty.write.mode("overwrite").parquet(self._path("state", 0))
+            return self._committed().version
+        empty = self.log.write(self.spark.createDataFrame([], SHARE_SCHEMA), "shares", 0)
         films = movie_base(self.sources["title_basics"]).select("imdb_id").distinct()
-        self._blend(films, film_state(empty)) \
-            .write.mode("overwrite").parquet(self._path("movie", 0))
-        self._commit(0)
+        self.log.commit(0, 0, self.movies.replace(self._blend(films, _added_up(empty, "movie_id"))))
         return 0
 
     def apply(self, ratings: DataFrame, batch_column: str | None = None) -> int:
         """Merge whole batches of ratings and re-blend the films they change.
 
-        The given rows are read once, into their sums per batch and film. Those replace
-        the state's rows of the same batches. Returns the new committed version.
+        The given rows are read once, into their sums per batch and film. What these differ
+        by from the sums so far is added to the log. Returns the new committed version.
         """
-        version = self._require_version()
-        new = version + 1
-        batch_shares(ratings, batch_column).write.mode("overwrite").parquet(self._path("given", new))
-        given = self.spark.read.schema(SHARE_SCHEMA).parquet(self._path("given", new))
-        batches = given.select("batch").distinct()
-        old = self._shares(version)
-        same_batch = old["batch"].eqNullSafe(batches["batch"])
-        old.join(batches, same_batch, "left_anti").unionByName(given).write.mode("overwrite").parquet(self._path("state", new))
-
-        replaced = old.join(batches, same_batch, "left_semi")
-        changed_sites = given.select("movie_id").union(replaced.select("movie_id")).distinct()
+        found = self._committed()
+        new, shares = found.version + 1, self._shares()
+        given = self.log.write(batch_shares(ratings, batch_column), "given", new)
+        batches = given.select(F.col("batch").alias("_batch")).distinct()
+        old = shares.join(batches, shares["batch"].eqNullSafe(F.col("_batch")), "left_semi")
+        changes = _added_up(given.unionByName(old.select("batch", "movie_id", *((-F.col(c)).alias(c) for c in SUMS))), "batch", "movie_id")
+        changes = self.log.write(changes, "changes", new)
+        whole = new - found.base >= MOST_VERSIONS
+        self.log.write(_added_up(shares.unionByName(changes), "batch", "movie_id") if whole else changes, "shares", new)
+
+        sites = _added_up(changes, "movie_id").select("movie_id")
         links = self.sources["ml_links"].select("movie_id", "imdb_id")
-        changed_films = links.join(changed_sites, "movie_id", "left_semi").select("imdb_id").distinct()
-        reblended = self._blend(changed_films, film_state(self._shares(new)))
-        kept = self.spark.read.parquet(self._path("movie", version)).join(changed_films, "imdb_id", "left_anti")
-        kept.unionByName(reblended).write.mode("overwrite").parquet(self._path("movie", new))
-        self._commit(new)
+        films = links.join(sites, "movie_id", "left_semi").select("imdb_id").distinct()
+        # A changed film may be linked to further site films, whose sums count too.
+        needed = links.join(films, "imdb_id", "left_semi").select("movie_id").distinct()
+        state = _added_up(shares.unionByName(changes).join(needed, "movie_id", "left_semi"), "movie_id")
+        films = films.join(movie_base(self.sources["title_basics"]), "imdb_id", "left_semi")
+        self.log.commit(new, new if whole else found.base, self.movies.update(films, self._blend(films, state)))
         return new
 
 
@@ -193,34 +181,31 @@ def incremental_rating_refresh_job(spark: SparkSession, source_dir: str, state_r
 
 # --- weekly title refresh -------------------------------------------------
 
-def merge_title_snapshot(movie: DataFrame, sources: Sources, state: DataFrame | None = None) -> DataFrame:
-    """The movie table after merging the current catalogue snapshot by ``imdb_id``.
+def current_movie_rows(sources: Sources, state: DataFrame | None = None) -> DataFrame:
+    """The movie rows that the current sources give.
 
-    Films of the snapshot are updated or inserted and all others deleted, so the
-    snapshot decides which rows there are. Ratings may have changed for any film, and are
-    attached to all from sums per site film: ``state`` if it is kept (see
-    :class:`RatingRefresh`), or else the ratings table aggregated once. The old
-    table gives the columns and their order.
+    Ratings come from sums per site film: ``state`` if it is kept (see
+    :class:`RatingRefresh`), or else the ratings table aggregated once.
     """
     s = sources
     state = rating_state(s["ml_ratings"]) if state is None else state
-    current = attach_ratings_detail(s["title_basics"], s["title_ratings"], s["ml_links"], s["ml_movies"], state)
-    return blend_ratings(current).select(*movie.columns)
+    detail = attach_ratings_detail(s["title_basics"], s["title_ratings"], s["ml_links"], s["ml_movies"], state)
+    return blend_ratings(detail).select(*MOVIE_COLUMNS)
 
 
-def weekly_title_refresh(movie_path: str, sources: Sources, state: DataFrame | None = None) -> DataFrame:
-    """Merge the current snapshot into the movie table stored at ``movie_path``, in place.
+def weekly_title_refresh(movies: KeyedTable, sources: Sources, state: DataFrame | None = None) -> DataFrame:
+    """Merge the current catalogue snapshot into a written movie table and return the table.
 
-    Nothing of the old rows is needed for the new ones, so the table can be overwritten.
+    Films of the snapshot are updated or inserted and all others deleted; only films whose
+    rows differ are written. A run that stops leaves the table as it was.
     """
-    movie = sources.spark.read.parquet(movie_path)
-    merge_title_snapshot(movie, sources, state).write.mode("overwrite").parquet(movie_path)
-    return sources.spark.read.parquet(movie_path)
+    movies.merge(current_movie_rows(sources, state))
+    return movies.read()
 
 
 def weekly_title_refresh_job(spark: SparkSession, source_dir: str, movie_path: str) -> DataFrame:
-    """Bring a written movie table up to date with the source tables."""
-    return weekly_title_refresh(movie_path, Sources(spark, source_dir))
+    """Bring the movie table written at ``movie_path`` up to date; the first run creates it."""
+    return weekly_title_refresh(KeyedTable(spark, movie_path, "imdb_id"), Sources(spark, source_dir))
 
 
 # --- model refresh ----------------------------------------------------------
@@ -242,21 +227,23 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     ))
 
 
-def refresh_film_model(sources: Sources, output_root: str) -> DataFrame:
+def refresh_film_model(sources: Sources, output_root: str, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
     """Bring the model written at ``output_root`` up to date; return each table's changes.
 
     Raises :class:`~cinelake.operators.quality.QualityGateError` before any table is
-    replaced. A run that stops while replacing is simply repeated.
+    replaced. A run that stops while replacing is simply repeated: a table that it has
+    left empty, or not at all, counts as one without rows.
     """
     spark = sources.spark
     require_source_columns(sources)
     aside, report = new_work_dir(spark, "model-aside"), new_work_dir(spark, "model-changes")
-    write_model(build_film_model(sources), aside)
+    write_model(build_film_model(sources), aside, partitions)
     movie, name = read_model_table(spark, aside, "movie"), read_model_table(spark, aside, "name")
     enforce_gate(quality_gate(sources["title_basics"], movie, sources["name_basics"], name))
     for table in MODEL_TABLES:
         after = read_model_table(spark, aside, table)
-        changes = row_changes(read_model_table(spark, output_root, table), after)
+        before = read_or_empty(spark, table_path(output_root, table), after.schema)
+        changes = row_changes(before, after)
         changes.select(F.lit(table).alias("table_name"), "*").write.mode("append").parquet(report)
     changes = spark.read.parquet(report)
     for row in changes.where("added > 0 or removed > 0").collect():

@@ -13,8 +13,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 STRING = "string"
 BIGINT = "bigint"
@@ -174,6 +176,16 @@ def read_parquet_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet"), table)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at ``path``; an empty one if nothing has been written there, or nothing complete."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 @dataclass
 class Sources:
     """Lazily opened raw source tables under one root folder.

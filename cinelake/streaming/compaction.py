@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.ratings import ROLLUP_COLUMNS, finish_rollup
 from cinelake.session import new_work_dir
+from cinelake.sources.tables import read_or_empty
 from cinelake.streaming.ratings import (
     RATING_SCHEMA,
     UPDATE_SCHEMA,
-    read_stream_output,
     read_table_stream,
     start_rating_rollup,
 )
@@ -24,13 +24,13 @@ from cinelake.streaming.ratings import (
 
 def _folded(spark: SparkSession, compacted_path: str) -> int | None:
     """The last batch that a finished compaction has folded."""
-    return read_stream_output(spark, f"{compacted_path}/commits", "folded bigint").agg(F.max("folded")).first()[0]
+    return read_or_empty(spark, f"{compacted_path}/commits", "folded bigint").agg(F.max("folded")).first()[0]
 
 
 def _latest_totals(spark: SparkSession, rollup_path: str, compacted_path: str) -> DataFrame:
     """Each film's latest totals, from the compacted table and the batches after it."""
     folded = _folded(spark, compacted_path)
-    totals = read_stream_output(spark, rollup_path, UPDATE_SCHEMA)
+    totals = read_or_empty(spark, rollup_path, UPDATE_SCHEMA)
     if folded is not None:
         table = spark.read.schema(UPDATE_SCHEMA).parquet(f"{compacted_path}/through-{folded}")
         totals = totals.where(F.col("batch_id") > folded).unionByName(table)
@@ -44,7 +44,7 @@ def compact_rating_rollup(spark: SparkSession, rollup_path: str, compacted_path:
     The version counts once its marker is written; a stopped run leaves the one before.
     To be run between batches, or by the stream itself.
     """
-    newest = read_stream_output(spark, rollup_path, UPDATE_SCHEMA).agg(F.max("batch_id")).first()[0]
+    newest = read_or_empty(spark, rollup_path, UPDATE_SCHEMA).agg(F.max("batch_id")).first()[0]
     if newest is None or newest == _folded(spark, compacted_path):
         return
     totals = _latest_totals(spark, rollup_path, compacted_path)

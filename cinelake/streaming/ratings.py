@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cinelake.functions import utc_day
 from cinelake.operators.ratings import ROLLUP_COLUMNS, finish_rollup, rating_micros
 from cinelake.session import new_work_dir
-from cinelake.sources.tables import SOURCE_COLUMNS
+from cinelake.sources.tables import SOURCE_COLUMNS, read_or_empty
 
 RATING_SCHEMA = ", ".join(f"{c} {t}" for c, t in SOURCE_COLUMNS["ml_ratings"])
 UPDATE_SCHEMA = "movie_id bigint, ratings bigint, rated bigint, rating_micros bigint, batch_id bigint"
@@ -36,16 +35,6 @@ def table_pattern(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parque[t]"
 
 
-def read_stream_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """What a stream has written so far; an empty table if it has written nothing."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def read_table_stream(spark: SparkSession, folder: str, schema: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of one table from ``folder`` (or a path pattern)."""
@@ -90,7 +79,7 @@ def start_rating_rollup(ratings: DataFrame, output_path: str, checkpoint_path: s
 
 def read_rating_rollup(spark: SparkSession, output_path: str) -> DataFrame:
     """The current rollup: for each film, its totals from the latest batch."""
-    updates = read_stream_output(spark, output_path, UPDATE_SCHEMA)
+    updates = read_or_empty(spark, output_path, UPDATE_SCHEMA)
     latest = updates.groupBy("movie_id").agg(
         F.max_by(F.struct("ratings", "rated", "rating_micros"), "batch_id").alias("s"))
     state = latest.select("movie_id", "s.ratings", "s.rated", "s.rating_micros")
@@ -140,4 +129,4 @@ def watermarked_daily_rating_counts_job(spark: SparkSession, source_dir: str, wo
     root = work_dir or new_work_dir(spark, "daily-stream")
     stream = read_table_stream(spark, table_pattern(source_dir, "ml_ratings"), RATING_SCHEMA)
     start_watermarked_daily_counts(stream, f"{root}/days", f"{root}/checkpoint", lateness).awaitTermination()
-    return read_stream_output(spark, f"{root}/days", DAY_SCHEMA)
+    return read_or_empty(spark, f"{root}/days", DAY_SCHEMA)

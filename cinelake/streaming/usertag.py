@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cinelake.operators.model import build_usertag
 from cinelake.session import new_work_dir
 from cinelake.sources import Sources
-from cinelake.streaming.ratings import TAG_SCHEMA, read_stream_output, read_table_stream, table_pattern
+from cinelake.sources.tables import read_or_empty
+from cinelake.streaming.ratings import TAG_SCHEMA, read_table_stream, table_pattern
 
 
 def start_usertag_append(tags: DataFrame, ml_links: DataFrame, output_path: str, checkpoint_path: str,
@@ -35,4 +36,4 @@ def streaming_usertag_append_job(spark: SparkSession, source_dir: str, work_dir:
     links = Sources(spark, source_dir)["ml_links"]
     start_usertag_append(tags, links, f"{root}/usertag", f"{root}/checkpoint").awaitTermination()
     columns = ", ".join(f"{name} {kind}" for name, kind in build_usertag(tags, links).dtypes)
-    return read_stream_output(spark, f"{root}/usertag", columns)
+    return read_or_empty(spark, f"{root}/usertag", columns)

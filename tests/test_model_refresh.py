@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.model import MODEL_TABLES, build_film_model
 from cinelake.operators.quality import QualityGateError
-from cinelake.plans.build import read_model_table, run_build
+from cinelake.plans.build import read_model_table, run_build, table_path
 from cinelake.plans.refresh import refresh_film_model, row_changes
 from cinelake.sources import Sources
 from tests.conftest import assert_same_rows, data_root
@@ -36,3 +36,17 @@ def test_refresh_equals_rebuild_and_failed_checks_keep_tables(spark, scratch):
         refresh_film_model(broken, scratch)
     again = refresh_film_model(now, scratch).collect()
     assert len(again) == len(MODEL_TABLES) and all(r.added == r.removed == 0 for r in again)
+
+
+def test_refresh_after_a_stop_gives_all_tables(spark, scratch):
+    sources = Sources(spark, os.path.join(data_root(), "sf0.001"))
+    run_build(sources, scratch)
+    # A stopped run has left one table without files and another one not at all.
+    stopped = os.path.join(scratch, "stopped")
+    for table in ("moviegenre", "castcrew"):
+        os.rename(table_path(scratch, table), f"{stopped}-{table}")
+    os.makedirs(table_path(scratch, "moviegenre"))
+    changes = {r.table_name: r for r in refresh_film_model(sources, scratch).collect()}
+    assert changes["moviegenre"].added == changes["moviegenre"].row_count > 0 == changes["movie"].added
+    for table, rows in build_film_model(sources).tables().items():
+        assert_same_rows(read_model_table(spark, scratch, table).collect(), rows.collect(), table)

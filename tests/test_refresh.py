@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cinelake.functions import utc_day
 from cinelake.operators.model import movie_table
 from cinelake.operators.ratings import rating_state
-from cinelake.plans.refresh import RatingRefresh, merge_title_snapshot
+from cinelake.plans.refresh import RatingRefresh, weekly_title_refresh
+from cinelake.plans.versions import KeyedTable
 from cinelake.sources import Sources
 from tests.conftest import assert_same_rows, data_root
 
@@ -36,14 +37,14 @@ def test_restart_after_uncommitted_version(spark, scratch):
     refresh = RatingRefresh(sources, scratch)
     refresh.initialise()
     # A stopped run left version 1 written but never committed.
-    sources["ml_ratings"].limit(10).write.mode("overwrite").parquet(os.path.join(scratch, "state-v1"))
+    sources["ml_ratings"].limit(10).write.mode("overwrite").parquet(os.path.join(scratch, "shares-v1"))
     assert refresh.committed_version() == 0
     refresh.apply(sources["ml_ratings"])
     assert refresh.committed_version() == 1
     assert_same_rows(refresh.movie().collect(), movie_table(sources).collect(), "movie")
 
 
-def test_title_merge_equals_rebuild(spark):
+def test_title_merge_equals_rebuild(spark, scratch):
     current = Sources(spark, os.path.join(data_root(), "odd"))
     basics = current["title_basics"]
     earlier_titles = basics.where(F.col("start_year") != "1999").withColumn(
@@ -51,8 +52,12 @@ def test_title_merge_equals_rebuild(spark):
     earlier = Sources(spark, None, frames={**{t: current[t] for t in
                                                ("title_ratings", "ml_links", "ml_movies", "ml_ratings")},
                                             "title_basics": earlier_titles})
-    merged = merge_title_snapshot(movie_table(earlier), current)
-    assert_same_rows(merged.collect(), movie_table(current).collect(), "merged movie")
+    movies = KeyedTable(spark, scratch, "imdb_id")
+    movies.replace(movie_table(earlier))
+    assert_same_rows(weekly_title_refresh(movies, current).collect(), movie_table(current).collect(), "merged movie")
+    assert_same_rows(movies.read(0).collect(), movie_table(earlier).collect(), "earlier movie")
+    weekly_title_refresh(movies, current)
+    assert movies.version() == 1  # nothing had changed since
 
 
 def test_arrival_batches_keep_late_rows(spark, scratch):
@@ -89,7 +94,7 @@ def test_second_run_takes_late_rows(spark, scratch):
     assert_same_rows(refresh.movie().collect(), movie_table(whole).collect(), "movie")
 
 
-def test_title_merge_takes_changed_ratings_and_links(spark):
+def test_title_merge_takes_changed_ratings_and_links(spark, scratch):
     current = Sources(spark, os.path.join(data_root(), "sf0.001"))
     earlier = Sources(spark, None, frames={
         "title_basics": current["title_basics"].where("tconst not like '%5'"),
@@ -97,4 +102,43 @@ def test_title_merge_takes_changed_ratings_and_links(spark):
         "ml_links": current["ml_links"].where("pmod(movie_id, 3) > 0"),
         "ml_movies": current["ml_movies"], "ml_ratings": current["ml_ratings"],
     })
-    assert_same_rows(merge_title_snapshot(movie_table(earlier), current).collect(), movie_table(current).collect(), "movie")
+    movies = KeyedTable(spark, scratch, "imdb_id")
+    movies.replace(movie_table(earlier))
+    assert_same_rows(weekly_title_refresh(movies, current).collect(), movie_table(current).collect(), "movie")
+
+
+def test_small_changes_write_small_parts(spark, scratch):
+    sources = Sources(spark, os.path.join(data_root(), "sf0.001"))
+    ratings = sources["ml_ratings"]
+    refresh = RatingRefresh(sources, scratch)
+    refresh.initialise()
+    refresh.apply(ratings)
+    last = ratings.agg(F.max(utc_day("rated_at"))).first()[0]
+    day = ratings.where(utc_day("rated_at") == last)
+    for given, changed in ((ratings, 0), (day.union(day), day.select("movie_id").distinct().count())):
+        version = refresh.apply(given)
+        assert spark.read.parquet(f"{scratch}/shares-v{version}").count() == changed
+        assert spark.read.parquet(f"{scratch}/movie/rows-v{version}").count() <= changed
+    assert_same_rows(refresh.state().collect(), rating_state(ratings.union(day)).collect(), "state")
+
+
+def test_long_logs_are_written_whole_again(spark, scratch, monkeypatch):
+    monkeypatch.setattr("cinelake.plans.versions.MOST_VERSIONS", 2)
+    monkeypatch.setattr("cinelake.plans.refresh.MOST_VERSIONS", 2)
+    sources = Sources(spark, os.path.join(data_root(), "sf0.001"))
+    refresh = RatingRefresh(sources, scratch)
+    refresh.initialise()
+    for part in range(3):
+        refresh.apply(sources["ml_ratings"].where(f"pmod(rated_at div 86400, 3) = {part}"))
+    assert refresh.log.latest().base == 2
+    assert_same_rows(refresh.movie().collect(), movie_table(sources).collect(), "movie")
+
+
+def test_keyed_table_changes_and_keeps_earlier_versions(spark, scratch):
+    schema = "id string, v int"
+    states = [[("a", 1), ("a", 1), ("b", None), (None, 3)], [("a", 1), ("b", None), ("c", 4)], [("c", 4), (None, 5), (None, 5)], []]
+    table = KeyedTable(spark, scratch, "id")
+    for rows in states:
+        table.merge(spark.createDataFrame(rows, schema))
+    for version, rows in enumerate(states):
+        assert_same_rows(table.read(version).collect(), rows, f"version {version}")
