@@ -12,12 +12,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.operators import analytics, approx, clean, crosswalk, model, quality, ratings, reporting
+from cinelake.operators import (
+    affinity,
+    analytics,
+    approx,
+    audience,
+    clean,
+    crosswalk,
+    model,
+    people,
+    quality,
+    ratings,
+    reporting,
+)
+from cinelake.plans import recommend
 from cinelake.plans.build import build_film_model_job, write_movie_by_year_job
 from cinelake.plans.refresh import incremental_rating_refresh_job
 from cinelake.session import new_work_dir
 from cinelake.sources import Sources
 from cinelake.sources import source_schema_check as _schema_check
+from cinelake.streaming.intake import streaming_rating_intake_job, streaming_tag_rating_pairs_job
 from cinelake.streaming.ratings import streaming_rating_rollup_job, watermarked_daily_rating_counts_job
 from cinelake.streaming.usertag import streaming_usertag_append_job
 
@@ -519,3 +533,60 @@ def repair_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each site film's catalogue title, also where its link is missing or damaged."""
     s = open_sources(spark, source_dir)
     return crosswalk.repair_crosswalk(s["ml_movies"], s["ml_links"], s["title_basics"])
+
+
+# --- users, people and their films ------------------------------------------
+
+def user_rating_sessions(spark: SparkSession, source_dir: str, gap: int = 1800) -> DataFrame:
+    """Each user's ratings grouped into sittings."""
+    return audience.rating_sessions(open_sources(spark, source_dir)["ml_ratings"], gap)
+
+
+def tag_with_last_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each tag row with what the user last thought of the film."""
+    s = open_sources(spark, source_dir)
+    return audience.tags_with_last_rating(s["ml_tags"], s["ml_ratings"])
+
+
+def shared_audience(spark: SparkSession, source_dir: str, min_share: float = 0.05) -> DataFrame:
+    """How far the audiences of widely rated films overlap."""
+    return audience.shared_audience(open_sources(spark, source_dir)["ml_ratings"], min_share)
+
+
+def similar_films(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """For each site film, the k films most like it by the relevance of all tags."""
+    s = open_sources(spark, source_dir)
+    return affinity.similar_films(s["genome_scores"], s["genome_tags"], s["ml_movies"], k)
+
+
+def tag_combinations(spark: SparkSession, source_dir: str, min_share: float = 0.02) -> DataFrame:
+    """Tags that films carry together, and how well those films are rated."""
+    s = open_sources(spark, source_dir)
+    return affinity.tag_combinations(_usertag(s), _movie(s), min_share)
+
+
+def known_for_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every title that a person is known for, looked up in the catalogue."""
+    s = open_sources(spark, source_dir)
+    return people.known_for_titles(s["name_basics"], s["title_basics"])
+
+
+def collaboration_distance(spark: SparkSession, source_dir: str, start: str | None = None) -> DataFrame:
+    """How many shared films separate each person from one of them."""
+    s = open_sources(spark, source_dir)
+    return people.collaboration_distance(_castcrew(s), s["title_basics"], start)
+
+
+def predict_user_ratings(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Predicted beside actual scores held out of learning; writes recommendations."""
+    return recommend.predict_user_ratings(spark, source_dir, output_root)
+
+
+def streaming_rating_intake(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Ratings of the stream admitted once each, unusable ones with their reason."""
+    return streaming_rating_intake_job(spark, source_dir, work_dir)
+
+
+def streaming_tag_rating_pairs(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """A user's ratings and tags of one film, paired while both arrive."""
+    return streaming_tag_rating_pairs_job(spark, source_dir, work_dir)

@@ -703,3 +703,54 @@ single AS (
 found AS (SELECT * FROM linked UNION ALL SELECT * FROM single)
 SELECT m.movie_id, f.imdb_id, coalesce(f.method, 'none') AS method FROM ml_movies m LEFT JOIN found f USING (movie_id)
 """
+
+USER_RATING_SESSIONS = """
+WITH marked AS (
+    SELECT *, CASE WHEN rated_at - lag(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at) <= 1800 THEN 0 ELSE 1 END AS begins
+    FROM ml_ratings
+), numbered AS (
+    SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY rated_at ROWS UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT user_id, min(rated_at), max(rated_at), count(*), count(DISTINCT movie_id), avg(rating) FROM numbered GROUP BY user_id, session
+"""
+
+TAG_WITH_LAST_RATING = """
+WITH best AS (
+    SELECT user_id, movie_id, rated_at, max(rating) AS rating FROM ml_ratings WHERE rating IS NOT NULL GROUP BY user_id, movie_id, rated_at
+)
+SELECT t.user_id, t.movie_id, t.tag, t.tagged_at, r.rating, r.rated_at
+FROM ml_tags t ASOF LEFT JOIN best r ON t.user_id = r.user_id AND t.movie_id = r.movie_id AND t.tagged_at >= r.rated_at
+"""
+
+SHARED_AUDIENCE = """
+WITH seen AS (SELECT DISTINCT user_id, movie_id FROM ml_ratings),
+wide AS (
+    SELECT movie_id, count(*) AS users FROM seen GROUP BY movie_id HAVING count(*) >= 0.05 * (SELECT count(DISTINCT user_id) FROM seen)
+), shared AS (
+    SELECT a.movie_id, b.movie_id AS other, count(*) AS users FROM seen a JOIN seen b USING (user_id) WHERE a.movie_id < b.movie_id GROUP BY ALL
+)
+SELECT a.movie_id, b.movie_id, coalesce(s.users, 0), coalesce(s.users, 0) / (a.users + b.users - coalesce(s.users, 0))
+FROM wide a JOIN wide b ON a.movie_id < b.movie_id LEFT JOIN shared s ON s.movie_id = a.movie_id AND s.other = b.movie_id
+"""
+
+KNOWN_FOR_TITLES = f"""
+SELECT {_digits('p.nconst')}, p.position, p.item, t.primary_title, t.title_type, t.start_year
+FROM (
+    SELECT nconst, unnest(string_split(known_for_titles, ',')) AS item,
+           generate_subscripts(string_split(known_for_titles, ','), 1) AS position
+    FROM name_basics WHERE known_for_titles NOT IN ('', '\\N')
+) p LEFT JOIN title_basics t ON t.tconst = p.item
+"""
+
+STREAMING_RATING_INTAKE = """
+SELECT DISTINCT user_id, movie_id, rating, rated_at,
+       CASE WHEN rating IS NULL THEN 'no rating'
+            WHEN rating NOT IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5) THEN 'off scale'
+            WHEN movie_id NOT IN (SELECT movie_id FROM ml_movies) THEN 'unknown film' END
+FROM ml_ratings
+"""
+
+STREAMING_TAG_RATING_PAIRS = """
+SELECT user_id, movie_id, rating, rated_at, tag, tagged_at
+FROM ml_ratings JOIN ml_tags USING (user_id, movie_id) WHERE abs(rated_at - tagged_at) <= 2592000
+"""

@@ -83,6 +83,12 @@ CASES = [
     (jobs.film_dashboard_table, ref.FILM_DASHBOARD_TABLE),
     (jobs.genre_rating_trends, ref.GENRE_RATING_TRENDS),
     (jobs.repair_crosswalk, ref.REPAIR_CROSSWALK),
+    (jobs.user_rating_sessions, ref.USER_RATING_SESSIONS),
+    (jobs.tag_with_last_rating, ref.TAG_WITH_LAST_RATING),
+    (jobs.shared_audience, ref.SHARED_AUDIENCE),
+    (jobs.known_for_titles, ref.KNOWN_FOR_TITLES),
+    (jobs.streaming_rating_intake, ref.STREAMING_RATING_INTAKE),
+    (jobs.streaming_tag_rating_pairs, ref.STREAMING_TAG_RATING_PAIRS),
 ]
 
 
