@@ -26,12 +26,12 @@ from cinelake.llm.words import combine, encode, hash_words
 
 SHARDS = 3
 #: About so many characters of text give the phrases of one range of hashes, which one task counts.
-RANGE_CHARS = 16_000_000
+RANGE_CHARS = 8_000_000
 #: The bit map has at least one bit for 8 characters up to this size. Beyond it, ever more phrases that are no
 #: candidates reach the exact count, which drops them.
 MOST_BITS = 1 << 30
 #: Bytes of text that are hashed together.
-BATCH = 1 << 23
+BATCH = 1 << 21
 UNKNOWN = "und"
 #: Signs that end a piece of text become line breaks, a tab becomes a space, A-Z become lower case.
 _SIGNS = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
