@@ -25,7 +25,7 @@ from cinelake.operators import (
     ratings,
     reporting,
 )
-from cinelake.plans import recommend
+from cinelake.plans import export, recommend
 from cinelake.plans.build import build_film_model_job, write_movie_by_year_job
 from cinelake.plans.refresh import incremental_rating_refresh_job
 from cinelake.session import new_work_dir
@@ -590,3 +590,8 @@ def streaming_rating_intake(spark: SparkSession, source_dir: str, work_dir: str
 def streaming_tag_rating_pairs(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """A user's ratings and tags of one film, paired while both arrive."""
     return streaming_tag_rating_pairs_job(spark, source_dir, work_dir)
+
+
+def warehouse_export(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Typed load files of the checked model, rows with broken references apart."""
+    return export.warehouse_export(spark, source_dir, output_root)
