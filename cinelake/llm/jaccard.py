@@ -34,10 +34,17 @@ from cinelake.llm.components import connected_components
 from cinelake.llm.frames import source, stored
 from cinelake.llm.words import batches, combine, encode, hash_words
 
-#: n-gram counts are kept by hash bucket; the table has this size for any corpus.
-RARITY_BUCKETS = 1 << 20
-#: Size of the bit map that marks the texts whose whole sets are compared.
-MEMBER_BITS = 1 << 22
+#: n-gram counts are kept by hash bucket, four buckets per text. Every task holds the table, so it stops growing at 16 MB.
+RARITY_BUCKETS = 1 << 20, 1 << 24
+#: Size in bits of the map that marks the texts whose whole sets are compared, 16 per such text, up to 32 MB.
+MEMBER_BITS = 1 << 22, 1 << 28
+#: A set that at least one in so many texts has is frequent. There can be no more frequent sets than this.
+FREQUENT = 10_000
+
+
+def slots(wanted: int, bounds: tuple[int, int]) -> int:
+    """The smallest power of two that is at least ``wanted``, within bounds."""
+    return min(max(bounds[0], 1 << max(wanted - 1, 0).bit_length()), bounds[1])
 
 
 def shingle_sets(texts: pd.Series, size: int) -> Iterator[np.ndarray]:
@@ -98,31 +105,35 @@ def _rare_first(grams: np.ndarray, counts: np.ndarray, wanted: int) -> np.ndarra
     return grams[np.lexsort((grams, counts))[:wanted]]
 
 
-def _bucket(grams: np.ndarray) -> np.ndarray:
-    return (np.asarray(grams, dtype=np.uint64) % np.uint64(RARITY_BUCKETS)).astype(np.int64)
+def _bucket(grams: np.ndarray, buckets: int) -> np.ndarray:
+    return (np.asarray(grams, dtype=np.uint64) & np.uint64(buckets - 1)).astype(np.int64)
 
 
-def _rarity(texts: DataFrame, size: int) -> np.ndarray:
-    """How often the n-grams of each hash bucket occur in the whole corpus."""
-    block = RARITY_BUCKETS // 64
+def _rarity(texts: DataFrame, size: int, buckets: int) -> np.ndarray:
+    """How often the n-grams of each hash bucket occur in the whole corpus, on a logarithmic scale of one byte."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(RARITY_BUCKETS, dtype=np.int64)
+        total = np.zeros(buckets, dtype=np.uint32)
         for frame in frames:
-            total += np.bincount(_bucket(np.concatenate([*shingle_sets(frame["text"], size)] or [[]])), minlength=RARITY_BUCKETS)
-        if total.any():
-            kind = np.min_scalar_type(int(total.max()))
-            parts = total.astype(kind).reshape(-1, block)
-            yield pd.DataFrame({"block": range(len(parts)), "kind": kind.str, "counts": [p.tobytes() for p in parts]})
-
-    def merge(frame: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, dtype=k).astype(np.int64) for k, c in zip(frame["kind"], frame["counts"], strict=True))
-        return pd.DataFrame({"block": frame["block"][:1], "counts": [total.tobytes()]})
+            for grams in shingle_sets(frame["text"], size):
+                np.add.at(total, _bucket(grams, buckets), np.uint32(1))
+        for block, part in enumerate(total.reshape(64, -1)):
+            if part.any():
+                kind = np.min_scalar_type(int(part.max()))
+                yield pd.DataFrame({"block": [block], "kind": [kind.str], "counts": [part.astype(kind).tobytes()]})
+
+    def merge(key: tuple[int], frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(buckets // 64, dtype=np.int64)
+        for frame in frames:
+            for kind, counts in zip(frame["kind"], frame["counts"], strict=True):
+                total += np.frombuffer(counts, dtype=kind)
+        scaled = np.minimum(np.round(6 * np.log2(total + 1)), 255).astype(np.uint8)
+        yield pd.DataFrame({"block": key, "counts": [scaled.tobytes()]})
 
     parts = texts.mapInPandas(count, "block int, kind string, counts binary")
-    table = np.zeros((64, block), dtype=np.int64)
+    table = np.zeros((64, buckets // 64), dtype=np.uint8)
     for row in parts.groupBy("block").applyInPandas(merge, "block int, counts binary").collect():
-        table[row["block"]] = np.frombuffer(row["counts"], dtype=np.int64)
+        table[row["block"]] = np.frombuffer(row["counts"], dtype=np.uint8)
     return table.ravel()
 
 
@@ -148,40 +159,63 @@ def _keys(pairs: DataFrame) -> DataFrame:
 
 
 def _members(texts: DataFrame, pairs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
-    """(key, grams): the whole sets that some pair needs.
+    """(key, id, grams): the whole sets that some pair needs, with the smallest id of each.
 
-    Texts stay where they are read. A bit map of fixed size, by hash of the id, tells
-    each task which of its texts can be meant; the few others that it lets through go
-    in the join with the wanted sets.
+    Texts stay where they are read. A bit map by hash of the id tells each task which
+    of its texts can be meant; the few others that it lets through go in the join with
+    the wanted sets.
     """
-    wanted = stored(_keys(pairs).join(classes, "key"), "wanted")
-    place = F.pmod(F.xxhash64("id"), F.lit(MEMBER_BITS))
+    wanted = stored(_keys(pairs).join(classes.select("key", "id"), "key"), "wanted")
+    size_in_bits = slots(16 * wanted.count(), MEMBER_BITS)
+    place = F.pmod(F.xxhash64("id"), F.lit(size_in_bits))
     bit = place + 1  # bit maps count from 1
     maps = wanted.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    bits = np.zeros((MEMBER_BITS // 32768, 4096), dtype=np.uint8)
+    bits = np.zeros((size_in_bits // 32768, 4096), dtype=np.uint8)
     for row in maps.collect():
         bits[row["block"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
-    shared = texts.sparkSession.sparkContext.broadcast(np.unpackbits(bits, axis=1, bitorder="little").ravel())
+    shared = texts.sparkSession.sparkContext.broadcast(bits.ravel())
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            meant = frame["text"][shared.value[frame["place"]].astype(bool)]
+            at = frame["place"].to_numpy()
+            meant = frame["text"][(shared.value[at >> 3] >> (at & 7) & 1).astype(bool)]
             rows = [(_set_key(grams), grams.view(np.int64)) for grams in shingle_sets(meant, size) if len(grams)]
             yield pd.DataFrame(rows, columns=["key", "grams"])
 
     found = texts.select(place.alias("place"), "text").mapInPandas(describe, "key binary, grams array<long>")
-    return stored(found.join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"]), "members")
+    return stored(found.join(wanted, "key").dropDuplicates(["key"]), "members")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough: first the suffix filter, then the whole sets."""
+    """The pairs whose sets are similar enough: first the suffix filter, then the whole sets.
+
+    Both sides come back as (unnamed, id, key), which sorts by the smallest id of a set, null last.
+    """
     sketches = sets.select("key", "n", "parities").join(_keys(pairs), "key", "left_semi").dropDuplicates(["key"])
     apart = F.col("a_n") + F.col("b_n") - 2 * _overlap(F.col("a_n"), F.col("b_n"), percent)
     near = _attached(pairs, sketches, "n", "parities").where(_differing("a_parities", "b_parities") <= apart)
     near = stored(near.select("a", "b"), "near")
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
-    whole = _attached(near, _members(texts, near, classes, size), "grams")
-    return whole.where(shared >= _overlap(F.size("a_grams"), F.size("b_grams"), percent)).select("a", "b")
+    whole = _attached(near, _members(texts, near, classes, size), "id", "grams")
+    similar = whole.where(shared >= _overlap(F.size("a_grams"), F.size("b_grams"), percent))
+    return similar.select(*(F.struct(F.col(f"{s}_id").isNull().alias("unnamed"), F.col(f"{s}_id").alias("id"), F.col(s).alias("key")).alias(s) for s in "ab"))
+
+
+def _labelled(sets: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """(id, n, component_id) for every text, from the groups of the distinct sets.
+
+    Sets that very many texts have are few, so they are broadcast, and their texts stay
+    where they are. Only the texts of the other sets move.
+    """
+    found = groups.select(F.col("node.key").alias("key"), F.col("component.id").alias("lowest"))
+    labels = classes.join(found, "key", "left").select("key", "texts", F.coalesce("lowest", "id").alias("component_id"))
+    labels = stored(labels.withColumn("frequent", F.col("texts") * FREQUENT >= sets.count()).drop("texts"), "labels")
+    frequent, others = (F.broadcast(labels.where("frequent")), labels.where("not frequent"))
+    rows = sets.select("id", "n", "key")
+    columns = "id", "n", "component_id"
+    common = rows.join(frequent, "key").select(*columns)
+    rest = rows.where("key is not null").join(frequent, "key", "left_anti").join(others, "key").select(*columns)
+    return common.union(rest).union(rows.where("key is null").select("id", "n", F.col("id").alias("component_id")))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -196,7 +230,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     the two named are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rarity = texts.sparkSession.sparkContext.broadcast(_rarity(texts.select("text"), size))
+    buckets = slots(4 * texts.count(), RARITY_BUCKETS)
+    rarity = texts.sparkSession.sparkContext.broadcast(_rarity(texts.select("text"), size, buckets))
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -204,14 +239,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             for grams in shingle_sets(frame["text"], size):
                 first, parities = grams[:0], None
                 if len(grams):
-                    first = _rare_first(grams, rarity.value[_bucket(grams)], _prefix_length(len(grams), percent))
+                    first = _rare_first(grams, rarity.value[_bucket(grams, buckets)], _prefix_length(len(grams), percent))
                     parities = _parities(grams)
                 rows.append((len(grams), _set_key(grams), first.view(np.int64), parities))
             yield frame[["id"]].join(pd.DataFrame(rows, columns=["n", "key", "prefix", "parities"], index=frame.index))
 
     id_type = texts.schema["id"].dataType.simpleString()
     sets = stored(texts.mapInPandas(describe, f"id {id_type}, n int, key binary, prefix array<long>, parities binary"), "sets")
-    classes = sets.where("key is not null").groupBy("key").agg(F.min("id").alias("id"))
+    classes = sets.where("key is not null").groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("texts"))
     chosen = sets.join(classes.hint("shuffle_hash"), (sets["key"] == classes["key"]) & sets["id"].eqNullSafe(classes["id"]), "left_semi")
     postings = chosen.select("key", "n", F.posexplode("prefix").alias("at", "gram"))
 
@@ -232,17 +267,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     stars = stored(pairs(shared, shared.where("rank = pivot"), F.col("l.key") != F.col("r.key")).distinct(), "pairs")
     links = stored(_verified(stars, texts, sets, classes, size, percent), "links")
     groups = connected_components(links)
-    placed = shared.join(groups, shared["key"] == groups["node"], "left").select(shared["*"], F.coalesce("component", "key").alias("group"))
+    placed = shared.join(groups, shared["key"] == groups["node.key"], "left").select(shared["*"], F.coalesce("component.key", shared["key"]).alias("group"))
     placed = stored(placed, "placed")
     across = stored(pairs(placed, placed, F.col("l.group") < F.col("r.group")).distinct(), "pairs")
     more = _verified(across, texts, sets, classes, size, percent)
-    groups = connected_components(links.union(more))
-
-    labelled = sets.join(groups, sets["key"] == groups["node"], "left").select("id", "n", "key", F.coalesce("component", "key").alias("group"))
-    lowest = labelled.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"))
-    return labelled.join(lowest, "group", "left").select(
-        "id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
-    )
+    labelled = _labelled(sets, classes, connected_components(links.union(more)))
+    return labelled.select("id", F.col("n").cast("long").alias("n_shingles"), "component_id")
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -21,8 +21,10 @@ from cinelake.llm.frames import fresh_name, source, stored
 
 MOST_REPEATS = 3
 WEIGHTS = (5, 2, 1)
-#: Documents of one source and length are dealt into so many groups to be numbered.
+#: Documents of one source and length are dealt into at least so many groups to be numbered,
 GROUPS = 64
+#: and into more where the table has more rows than this for each of them.
+ROWS_PER_GROUP = 1_000_000
 
 
 def word_count(text: Column) -> Column:
@@ -102,7 +104,9 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size"))
     # A key without null, for joins; a source may itself be an empty text.
     rows = rows.withColumn("source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).withColumn("band", F.floor(F.log2(F.greatest("size", F.lit(1)))).cast("int"))
-    rows = stored(rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(GROUPS)).cast("int")), "sizes")
+    rows = stored(rows, "sizes")
+    groups = max(GROUPS, rows.count() // ROWS_PER_GROUP)
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int"))
 
     counts = stored(rows.groupBy("source_key", "source", "band", "size", "part").agg(F.count("*").alias("documents")), "counts")
     sizes = counts.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))

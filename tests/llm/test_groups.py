@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.components import connected_components
 from cinelake.llm.fingerprints import compare_with_next, fingerprints
-from cinelake.llm.jaccard import one_per_group, similar_groups
+from cinelake.llm.jaccard import MEMBER_BITS, RARITY_BUCKETS, one_per_group, similar_groups, slots
 
 DOCS = "doc_id long, text string, lang string"
 
@@ -52,6 +52,23 @@ def test_groups_equal_brute_force(spark):
         assert found == brute_force(rows, size, percent)
 
 
+def test_frequent_and_rare_sets_get_the_smallest_id(spark, monkeypatch):
+    monkeypatch.setattr("cinelake.llm.jaccard.FREQUENT", 4)
+    rows = edited_copies()
+    rows += [(200 + k, rows[3][1], "en") for k in range(30)] + [(300, rows[12][1], "en"), (-5, rows[12][1], "en")]
+    found = {r.id: (r.n_shingles, r.component_id) for r in similar_groups(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == brute_force(rows, 5, 80)
+    # A null id is larger than any other, and texts that share an id are separate.
+    odd = [(None, "a b c d e f", "en"), (7, "a b c d e f", "en"), (7, "g h i j k l", "en"), (None, "m n", "en"), (None, None, "en")]
+    groups = similar_groups(spark.createDataFrame(odd, DOCS)).collect()
+    assert sorted((r.id or 0, r.n_shingles, r.component_id or 0) for r in groups) == [(0, 0, 0), (0, 1, 0), (0, 2, 7), (7, 2, 7), (7, 2, 7)]
+
+
+def test_tables_grow_with_the_corpus():
+    assert [slots(4 * texts, RARITY_BUCKETS) for texts in (0, 1_000, 10**6, 10**12)] == [1 << 20, 1 << 20, 1 << 22, 1 << 24]
+    assert [slots(16 * texts, MEMBER_BITS) for texts in (0, 10**6, 10**12)] == [1 << 22, 1 << 24, 1 << 28]
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = edited_copies()
     kept = one_per_group(spark.createDataFrame(rows + rows[:3], DOCS))

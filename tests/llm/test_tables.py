@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cinelake.llm.mixing import mix, take
@@ -12,7 +13,9 @@ from cinelake.llm.topk import nearest_vectors, search_block
 from cinelake.llm.warc import read_archive, record_bytes, write_archive
 
 
-def test_mix_meets_targets(spark):
+@pytest.mark.parametrize("rows_per_group", [1_000_000, 5])
+def test_mix_meets_targets(spark, monkeypatch, rows_per_group):
+    monkeypatch.setattr("cinelake.llm.mixing.ROWS_PER_GROUP", rows_per_group)
     rng = random.Random(1)
     rows = [(k, " ".join(["w"] * rng.randint(1, 90)), ["a", "b", "", None][k % 4 if k % 7 else 0]) for k in range(600)] + [(900, None, "a"), (901, "", "b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
