@@ -191,7 +191,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, classes: Data
 
     Both sides come back as (unnamed, id, key), which sorts by the smallest id of a set, null last.
     """
-    sketches = sets.select("key", "n", "parities").join(_keys(pairs), "key", "left_semi").dropDuplicates(["key"])
+    # Copies drop out before rows move; a semi join would be planned below that step.
+    sketches = sets.where("key is not null").select("key", "n", "parities").dropDuplicates(["key"]).join(_keys(pairs), "key")
     apart = F.col("a_n") + F.col("b_n") - 2 * _overlap(F.col("a_n"), F.col("b_n"), percent)
     near = _attached(pairs, sketches, "n", "parities").where(_differing("a_parities", "b_parities") <= apart)
     near = stored(near.select("a", "b"), "near")
