@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,32 +24,45 @@ def fault(is_film: Column) -> Column:
     return F.when(F.col("rating").isNull(), "no rating").when(off_scale, "off scale").when(~is_film, "unknown film")
 
 
+def _new_ratings(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each distinct rating of the batch that is not among the earlier ones; nulls are equal."""
+    first, last = batch.agg(F.min("rated_at"), F.max("rated_at")).first()
+    near = F.col("rated_at").isNull() if first is None else F.col("rated_at").isNull() | F.col("rated_at").between(first, last)
+    known = earlier.where(near).select(*(F.col(c).alias(f"_{c}") for c in batch.columns))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in batch.columns))
+    return batch.distinct().join(known, same, "left_anti")
+
+
 def start_rating_intake(ratings: DataFrame, ml_movies: DataFrame, output_path: str, checkpoint_path: str) -> StreamingQuery:
     """Write each distinct rating once, to ``admitted`` or with its reason to ``quarantined``.
 
-    The stream's state remembers every rating, however long ago it came, so it grows with
-    the table; the RocksDB state store keeps it on disk. Each batch writes a partition of its
-    own, which a batch run again after a stop replaces.
+    The two tables are the memory of what has come, however long ago. A batch is compared
+    with their rows of the same span of time, so new ratings do not read old ones. Each
+    batch writes a partition of its own, which a batch run again after a stop replaces.
     """
     films = ml_movies.select(F.col("movie_id").alias("film")).distinct()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = batch.join(films, F.col("movie_id") == F.col("film"), "left").withColumn("reason", fault(F.col("film").isNotNull())).drop("film")
+        rows = _new_ratings(batch, _written(batch.sparkSession, output_path).where(F.col("batch_id") < batch_id).select(*batch.columns)) if batch_id else batch.distinct()
+        judged = rows.join(films, F.col("movie_id") == F.col("film"), "left").withColumn("reason", fault(F.col("film").isNotNull())).drop("film")
         judged = judged.withColumn("batch_id", F.lit(batch_id)).persist()
         for table, rows in (("admitted", judged.where("reason is null").drop("reason")), ("quarantined", judged.where("reason is not null"))):
             rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{output_path}/{table}")
         judged.unpersist()
 
-    once = ratings.dropDuplicates(["user_id", "movie_id", "rating", "rated_at"])
+    once = ratings.select("user_id", "movie_id", "rating", "rated_at")
     writer = once.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path).foreachBatch(write)
     return writer.trigger(availableNow=True).start()
 
 
+def _written(spark: SparkSession, output_path: str) -> DataFrame:
+    admitted = read_or_empty(spark, f"{output_path}/admitted", f"{RATING_SCHEMA}, batch_id int").withColumn("reason", F.lit(None).cast("string"))
+    return admitted.unionByName(read_or_empty(spark, f"{output_path}/quarantined", f"{RATING_SCHEMA}, reason string, batch_id int"))
+
+
 def read_rating_intake(spark: SparkSession, output_path: str) -> DataFrame:
     """All ratings so far, with the reason of those set aside."""
-    admitted = read_or_empty(spark, f"{output_path}/admitted", RATING_SCHEMA).withColumn("reason", F.lit(None).cast("string"))
-    quarantined = read_or_empty(spark, f"{output_path}/quarantined", f"{RATING_SCHEMA}, reason string")
-    return admitted.unionByName(quarantined, allowMissingColumns=True).select("user_id", "movie_id", "rating", "rated_at", "reason")
+    return _written(spark, output_path).select("user_id", "movie_id", "rating", "rated_at", "reason")
 
 
 def streaming_rating_intake_job(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:

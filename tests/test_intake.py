@@ -48,3 +48,13 @@ def test_pairs_meet_over_batches_and_stops(spark, scratch):
         (u, m, r, a, tag, b) for part in ratings for u, m, r, a in part for other in tags for v, n, tag, b in other if (u, m) == (v, n) and abs(a - b) <= 30 * DAY
     )
     assert Counter(map(tuple, spark.read.parquet(f"{scratch}/pairs").collect())) == expected and len(expected) == 5
+
+
+def test_intake_keeps_no_rating_in_the_state_of_the_stream(spark, scratch):
+    # Ratings made up for the test. State in memory would grow with every rating ever given.
+    spark.createDataFrame([(1, 1, 4.0, 10), (1, 1, 4.0, 10)], RATING_SCHEMA).write.parquet(f"{scratch}/landing")
+    stream = read_table_stream(spark, f"{scratch}/landing", RATING_SCHEMA)
+    query = start_rating_intake(stream, spark.createDataFrame([(1,)], "movie_id long"), scratch, f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert read_rating_intake(spark, scratch).count() == 1
+    assert query.lastProgress is not None and not query.lastProgress.stateOperators
