@@ -73,19 +73,45 @@ def streaming_rating_intake_job(spark: SparkSession, source_dir: str, work_dir:
     return read_rating_intake(spark, root)
 
 
+def _still_pairing(rows: DataFrame, seconds: int) -> DataFrame:
+    """Rows that a row to come may still pair with, if it is late by no more than ``seconds``."""
+    latest = rows.agg(F.max("rated_at"), F.max("tagged_at")).first()
+    if None in latest:
+        return rows
+    return rows.where(F.coalesce("rated_at", "tagged_at") >= min(latest) - 2 * seconds)
+
+
 def start_tag_rating_pairs(ratings: DataFrame, tags: DataFrame, output_path: str, checkpoint_path: str, days: int = 30) -> StreamingQuery:
     """Append each pair of a user's rating and tag of one film that are at most ``days`` apart.
 
-    Both streams may be late by as many days. Rows that can no longer pair leave the state.
+    Both streams may be late by as many days. Each batch is joined with the rows that were
+    still waiting for a partner, and leaves those that wait on in a table under
+    ``checkpoint_path``; rows that can no longer pair are let go. Batches replace their own
+    pairs when run again after a stop. Once all are done, the returned query appends
+    the new pairs to ``output_path``, each exactly once.
     """
-    allowance = f"{days} days"
-    rated = ratings.withColumn("rating_time", F.timestamp_seconds("rated_at")).withWatermark("rating_time", allowance)
-    tagged = tags.select(F.col("user_id").alias("tagger"), F.col("movie_id").alias("tagged_film"), "tag", "tagged_at")
-    tagged = tagged.withColumn("tag_time", F.timestamp_seconds("tagged_at")).withWatermark("tag_time", allowance)
-    near = F.expr(f"rating_time >= tag_time - interval {days} days and rating_time <= tag_time + interval {days} days")
-    pairs = rated.join(tagged, (F.col("user_id") == F.col("tagger")) & (F.col("movie_id") == F.col("tagged_film")) & near)
-    writer = pairs.select("user_id", "movie_id", "rating", "rated_at", "tag", "tagged_at").writeStream.outputMode("append").format("parquet")
-    return writer.option("path", output_path).option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
+    spark, seconds = ratings.sparkSession, days * 86400
+    waiting, found = f"{checkpoint_path}/waiting", f"{checkpoint_path}/found"
+    rows = ratings.select("user_id", "movie_id", "rating", "rated_at").unionByName(tags.select("user_id", "movie_id", "tag", "tagged_at"), allowMissingColumns=True)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = batch.withColumn("fresh", F.lit(True))
+        if batch_id:
+            before = batch.sparkSession.read.schema(PAIR_SCHEMA).parquet(f"{waiting}/{batch_id - 1}")
+            known = known.unionByName(before.withColumn("fresh", F.lit(False)))
+        rated = known.where("rated_at is not null").select("user_id", "movie_id", "rating", "rated_at", F.col("fresh").alias("new_rating"))
+        tagged = known.where("tagged_at is not null").select(F.col("user_id").alias("tagger"), F.col("movie_id").alias("tagged_film"), "tag", "tagged_at", F.col("fresh").alias("new_tag"))
+        near = F.abs(F.col("rated_at") - F.col("tagged_at")) <= seconds
+        pairs = rated.join(tagged, (F.col("user_id") == F.col("tagger")) & (F.col("movie_id") == F.col("tagged_film")) & near & (F.col("new_rating") | F.col("new_tag")))
+        pairs.select("user_id", "movie_id", "rating", "rated_at", "tag", "tagged_at").write.mode("overwrite").parquet(f"{found}/{batch_id}")
+        _still_pairing(known.drop("fresh"), seconds).write.mode("overwrite").parquet(f"{waiting}/{batch_id}")
+
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint_path}/batches").foreachBatch(write)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    # Without an age limit, pairs left behind by a stop are appended however much later.
+    new = spark.readStream.schema(PAIR_SCHEMA).option("maxFileAge", "36500d").parquet(f"{found}/*")
+    writer = new.writeStream.outputMode("append").format("parquet").option("path", output_path)
+    return writer.option("checkpointLocation", f"{checkpoint_path}/pairs").trigger(availableNow=True).start()
 
 
 def streaming_tag_rating_pairs_job(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:

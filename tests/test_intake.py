@@ -58,3 +58,16 @@ def test_intake_keeps_no_rating_in_the_state_of_the_stream(spark, scratch):
     query.awaitTermination()
     assert read_rating_intake(spark, scratch).count() == 1
     assert query.lastProgress is not None and not query.lastProgress.stateOperators
+
+
+def test_rows_that_can_no_longer_pair_are_let_go(spark, scratch):
+    # Ratings and tags made up for the test; those of day 0 are too old for anything after day 100.
+    for day in (0, 100, 101):
+        spark.createDataFrame([(1, day, 4.0, day * DAY)], RATING_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/ratings")
+        spark.createDataFrame([(1, day, "x", day * DAY + 5)], TAG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/tags")
+        streams = (read_table_stream(spark, f"{scratch}/{t}", s) for t, s in (("ratings", RATING_SCHEMA), ("tags", TAG_SCHEMA)))
+        query = start_tag_rating_pairs(*streams, f"{scratch}/pairs", f"{scratch}/checkpoint")
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+    assert sorted(r.movie_id for r in spark.read.parquet(f"{scratch}/pairs").collect()) == [0, 100, 101]
+    assert sorted(r.movie_id for r in spark.read.parquet(f"{scratch}/checkpoint/waiting/2").collect()) == [100, 100, 101, 101]
