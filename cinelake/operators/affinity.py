@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.fpm import FPGrowth
@@ -9,24 +11,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Films whose profiles one task compares with as many others.
-FILMS_PER_BLOCK = 4096
+FILMS_PER_BLOCK = 8192
+#: Films of a block that are compared at a time.
+FILMS_AT_ONCE = 512
 
 
 def similar_films(genome_scores: DataFrame, genome_tags: DataFrame, ml_movies: DataFrame, k: int = 10) -> DataFrame:
     """For each site film, the ``k`` others with the highest cosine of their tag relevances.
 
-    Profiles are dealt in blocks of bounded size, and each two blocks meet in one task as
-    a product of matrices. Ties go to the smaller id; a film without relevance has no row.
+    Profiles are dealt in blocks of bounded size, and each two blocks meet once, in one task,
+    as a product of matrices that serves the films of both. Ties go to the smaller id; a film without relevance has no row.
     """
     films = ml_movies.select("movie_id").distinct()
     scores = genome_scores.where("relevance > 0").join(genome_tags.select("tag_id").distinct(), "tag_id", "left_semi").join(films, "movie_id", "left_semi")
     profiles = scores.groupBy("movie_id").agg(F.sort_array(F.collect_list(F.struct("tag_id", "relevance"))).alias("scores"))
     profiles = profiles.select("movie_id", F.col("scores.tag_id").alias("tags"), F.col("scores.relevance").alias("relevance"))
-    blocks = films.count() // FILMS_PER_BLOCK + 1
-    everything = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    blocks = genome_scores.select("movie_id").distinct().count() // FILMS_PER_BLOCK + 1
     block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int")
-    left = profiles.withColumn("a", block).withColumn("b", everything)
-    right = profiles.toDF(*profiles.columns).withColumn("b", block).withColumn("a", everything)
+    left = profiles.withColumn("a", block).withColumn("b", F.explode(F.sequence("a", F.lit(blocks - 1))))
+    right = profiles.toDF(*profiles.columns).withColumn("b", block).withColumn("a", F.explode(F.sequence(F.lit(0), "b")))
+    right = right.where("a < b")
     tag_ids = np.array(sorted(r.tag_id for r in genome_tags.select("tag_id").distinct().collect()))  # a fixed dictionary
 
     def table(frame: pd.DataFrame) -> np.ndarray:
@@ -35,16 +39,22 @@ def similar_films(genome_scores: DataFrame, genome_tags: DataFrame, ml_movies: D
             row[np.searchsorted(tag_ids, tags)] = relevance
         return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
-    def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if not len(asked) or not len(held):
-            return pd.DataFrame({"movie_id": [], "similar_movie_id": [], "similarity": []})
-        held = held.sort_values("movie_id")
-        ids, others = asked["movie_id"].to_numpy(), held["movie_id"].to_numpy()
-        cosine = table(asked) @ table(held).T
-        cosine[ids[:, None] == others] = -1
-        best = np.argsort(-cosine, axis=1, kind="stable")[:, :k]
-        found = pd.DataFrame({"movie_id": ids.repeat(best.shape[1]), "similar_movie_id": others[best].ravel(), "similarity": np.take_along_axis(cosine, best, 1).ravel()})
-        return found[found["similarity"] >= 0]
+    def nearest(ids: np.ndarray, rows: np.ndarray, others: np.ndarray, held: np.ndarray) -> Iterator[pd.DataFrame]:
+        for at in range(0, len(ids), FILMS_AT_ONCE):
+            some = ids[at : at + FILMS_AT_ONCE]
+            cosine = rows[at : at + FILMS_AT_ONCE] @ held.T
+            cosine[some[:, None] == others] = -1
+            best = np.argsort(-cosine, axis=1, kind="stable")[:, :k]
+            found = pd.DataFrame({"movie_id": some.repeat(best.shape[1]), "similar_movie_id": others[best].ravel(), "similarity": np.take_along_axis(cosine, best, 1).ravel()})
+            yield found[found["similarity"] >= 0]
+
+    def compare(one: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
+        sides = [(f["movie_id"].to_numpy(), table(f)) for f in (x.sort_values("movie_id") for x in (one, other) if len(x))]
+        if len(sides) == 2:
+            found = [*nearest(*sides[0], *sides[1]), *nearest(*sides[1], *sides[0])]
+        else:  # a block and itself, or a block beside an empty one
+            found = [*nearest(*sides[0], *sides[0])] if len(one) and one["a"].iloc[0] == one["b"].iloc[0] else []
+        return pd.concat(found) if found else pd.DataFrame({"movie_id": [], "similar_movie_id": [], "similarity": []})
 
     near = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(compare, "movie_id long, similar_movie_id long, similarity double")
     rank = F.row_number().over(Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "similar_movie_id"))
