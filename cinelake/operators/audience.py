@@ -9,13 +9,37 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A user's ratings are put in order within stretches of so many seconds, so that no task gets a bulk rater whole.
+#: A bulk rater's ratings are put in order within stretches of so many seconds, so that no task gets them whole.
 STRETCH = 7 * 86400
+#: Users with more ratings than this are bulk raters.
+BULK = 10_000
+
+
+def _by_session(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id", "started_at").agg(
+        F.max("rated_at").alias("ended_at"), F.count(F.lit(1)).alias("ratings"),
+        F.count_distinct("movie_id").alias("films"), F.avg("rating").alias("average_rating"))
 
 
 def rating_sessions(ml_ratings: DataFrame, gap: int = 1800) -> DataFrame:
     """One row per user and session; a pause of more than ``gap`` seconds starts a new one.
 
+    Most users' ratings move once and are put in order as a whole. Those of the few bulk
+    raters are split over tasks.
+    """
+    bulk = ml_ratings.groupBy("user_id").count().where(F.col("count") > BULK).select(F.col("user_id").alias("bulk_rater"))
+    same = F.col("user_id") == F.col("bulk_rater")
+    rows = ml_ratings.select("user_id", "movie_id", "rating", "rated_at").dropna(subset=["user_id", "rated_at"])
+    by_user = Window.partitionBy("user_id").orderBy("rated_at")
+    others = rows.join(F.broadcast(bulk), same, "left_anti").withColumn("previous", F.lag("rated_at").over(by_user))
+    begins = F.when(F.col("previous").isNull() | (F.col("rated_at") - F.col("previous") > gap), F.col("rated_at"))
+    others = others.withColumn("begins", begins).withColumn("started_at", F.max("begins").over(by_user))
+    return _by_session(others).unionByName(_bulk_sessions(rows.join(F.broadcast(bulk), same, "left_semi"), gap))
+
+
+def _bulk_sessions(ml_ratings: DataFrame, gap: int) -> DataFrame:
+    """The sessions of users with very many ratings.
+
     Sessions are found within weekly stretches of a user's ratings. What crosses from one
     stretch to the next, the last rating time and the session still open, is passed on
     through one row per user and week.
@@ -34,9 +58,7 @@ def rating_sessions(ml_ratings: DataFrame, gap: int = 1800) -> DataFrame:
     still_open = marked.groupBy("user_id", "stretch").agg(F.max("begins").alias("latest")).select(
         "user_id", "stretch", F.max("latest").over(so_far).alias("still_open"))
     placed = marked.join(still_open, ["user_id", "stretch"]).withColumn("started_at", F.coalesce("started_at", "still_open"))
-    return placed.groupBy("user_id", "started_at").agg(
-        F.max("rated_at").alias("ended_at"), F.count(F.lit(1)).alias("ratings"),
-        F.count_distinct("movie_id").alias("films"), F.avg("rating").alias("average_rating"))
+    return _by_session(placed)
 
 
 def tags_with_last_rating(ml_tags: DataFrame, ml_ratings: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from cinelake.operators import affinity
+import pytest
+
+from cinelake.operators import affinity, audience
 from tests.test_skew import final_plan
 
 
@@ -18,3 +20,16 @@ def test_films_without_profile_add_no_blocks(spark, monkeypatch):
     assert set(re.findall(r"pmod\(xxhash64\(movie_id#\d+L?, 42\), (\d+)", final_plan(found))) == {"3"}
     pairs = Counter((r.movie_id, r.similar_movie_id) for r in found.collect())
     assert pairs == Counter((a, b) for a in range(9) for b in range(9) if a != b)
+
+
+@pytest.mark.parametrize("bulk", [0, 4, 10_000])
+def test_sessions_are_the_same_for_bulk_raters_and_others(spark, monkeypatch, bulk):
+    monkeypatch.setattr(audience, "BULK", bulk)
+    # Ratings made up for the test: users 1 and 2 with a session over the end of a week, and rows without a user or a time.
+    edge = audience.STRETCH * 100
+    rows = [(1, 1, 4.0, edge - 900), (1, 1, 2.0, edge + 900), (1, 2, None, edge + 901), (1, 3, 5.0, edge + 2702), (1, 3, 5.0, edge + 2702),
+            (2, 7, None, edge - 1), (2, 7, None, edge + 1799), (None, 1, 1.0, 5), (2, 1, 1.0, None)]
+    found = audience.rating_sessions(spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at long"))
+    assert Counter(map(tuple, found.collect())) == Counter([
+        (1, edge - 900, edge + 901, 3, 2, 3.0), (1, edge + 2702, edge + 2702, 2, 1, 5.0), (2, edge - 1, edge + 1799, 2, 1, None),
+    ])
