@@ -394,19 +394,13 @@ def unrated_films(attached: DataFrame) -> DataFrame:
 def same_rows_report(table_name: str, original: DataFrame, read_back: DataFrame) -> DataFrame:
     """One row: rows read back and whether both sides hold the same multiset.
 
-    Multiset equality is two ``exceptAll`` differences (repeats counted,
-    nulls equal), each a shuffle on all columns; nothing is collected.
+    Equal rows of both sides are counted against each other (nulls are equal), so each
+    side is shuffled once at most; nothing is collected.
     """
-    pairs = (
-        read_back.agg(F.count(F.lit(1)).alias("value")).select(F.lit("rows").alias("metric"), "value")
-        .unionByName(original.exceptAll(read_back).agg(F.count(F.lit(1)).alias("value"))
-                     .select(F.lit("missing").alias("metric"), "value"))
-        .unionByName(read_back.exceptAll(original).agg(F.count(F.lit(1)).alias("value"))
-                     .select(F.lit("extra").alias("metric"), "value"))
-    )
-    one = _fold(pairs, ["rows", "missing", "extra"])
-    return one.select(F.lit(table_name).alias("table_name"), "rows",
-                      ((F.col("missing") == 0) & (F.col("extra") == 0)).alias("identical"))
+    both = read_back.withColumn("_side", F.lit(1)).union(original.withColumn("_side", F.lit(-1)))
+    rows = both.groupBy(*read_back.columns).agg(F.count_if(F.col("_side") > 0).alias("_read"), F.sum("_side").alias("_surplus"))
+    return rows.agg(F.coalesce(F.sum("_read"), F.lit(0)).alias("rows"), F.count_if(F.col("_surplus") != 0).alias("differing")).select(
+        F.lit(table_name).alias("table_name"), "rows", (F.col("differing") == 0).alias("identical"))
 
 
 def genre_case_variants(moviegenre: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from cinelake.operators import affinity, audience
+from cinelake.operators.quality import same_rows_report
 from tests.test_skew import final_plan
 
 
@@ -33,3 +34,12 @@ def test_sessions_are_the_same_for_bulk_raters_and_others(spark, monkeypatch, bu
     assert Counter(map(tuple, found.collect())) == Counter([
         (1, edge - 900, edge + 901, 3, 2, 3.0), (1, edge + 2702, edge + 2702, 2, 1, 5.0), (2, edge - 1, edge + 1799, 2, 1, None),
     ])
+
+
+def test_tables_are_compared_in_one_shuffle(spark):
+    # Rows made up for the test.
+    one, same, other = (spark.createDataFrame(rows, "a long, b string") for rows in ([(1, "x"), (1, "x"), (2, None)], [(2, None), (1, "x"), (1, "x")], [(1, "x"), (2, None), (2, None)]))
+    report = same_rows_report("t", one, same)
+    assert tuple(report.first()) == ("t", 3, True) and tuple(same_rows_report("t", one, other).first()) == ("t", 3, False)
+    assert tuple(same_rows_report("t", one, one.limit(0)).first()) == ("t", 0, False)
+    assert final_plan(report).count("Exchange hashpartitioning") == 1
