@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -24,14 +25,16 @@ from cinelake.llm import rans
 from cinelake.llm.frames import source
 from cinelake.session import new_work_dir
 
-#: Words whose ids a worker remembers, and the longest of them; common words are encoded once, not millions of times.
+#: Words whose ids a worker remembers, at most, and the longest of them; common words are encoded once, not millions of times.
 REMEMBERED, LONGEST = 600_000, 40
 #: Texts are split into words about so many characters at a time.
 PIECE_CHARS = 1 << 20
 #: Python takes these four signs for white space, the vocabulary does not.
-_NO_SPACE = re.compile(r"[\x1c-\x1f]")
+_NO_SPACE = "\x1c\x1d\x1e\x1f"
 _SPACE = re.compile(r"[^\S\x1c-\x1f]")
-_PLAIN = re.compile("([A-Za-z]*)([.,;:!?]*)")
+#: Letters, accented ones in one sign each, then signs of ASCII but the apostrophe, which may join letters in a token.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+_ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 GROUP_SCHEMA = (
     "part int, start long, tokens int, first_document long, doc_ids array<long>, lengths array<int>, "
@@ -43,7 +46,8 @@ class WordEncoder(dict):
     """Token ids, as little-endian 32-bit numbers, of texts under a vocabulary that drops white space.
 
     No token spans white space, so a text's ids are those of its words in a row. The
-    dictionary holds the words met so far and encodes a missing one on access.
+    dictionary holds words met so far and encodes a missing one on access. When it is
+    full, it starts anew, but takes words back from before as they occur again.
     """
 
     _loaded: dict[str, WordEncoder] = {}
@@ -54,6 +58,9 @@ class WordEncoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
+        self.before: dict[str, bytes] = {}
+        # The model knows letters by the signs that stand for their bytes.
+        self.bytewise = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in _ACCENTED}
 
     @classmethod
     def named(cls, file: str) -> WordEncoder:
@@ -65,18 +72,24 @@ class WordEncoder(dict):
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
+    def _word(self, word: str) -> bytes:
         plain = _PLAIN.fullmatch(word)
         if not plain:
-            ids = self._encode(word)
-        elif plain[1] and plain[2]:  # a letter and a sign are never in one token
-            ids = self[plain[1]] + self[plain[2]]
-        elif word != word.lower():
-            ids = self[word.lower()]
-        else:
-            ids = np.array([token.id for token in self.model.tokenize(word)], dtype="<u4").tobytes()
+            return self._encode(word)
+        letters, signs = plain.groups()
+        small = letters.lower()
+        if letters and signs:  # never in one token
+            return self[small] + self[signs]
+        if small != letters:
+            return self[small]
+        tokens = self.model.tokenize(word if word.isascii() else word.translate(self.bytewise))
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.before.get(word) or self._word(word)
         if len(word) <= LONGEST:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.before = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -90,7 +103,7 @@ class WordEncoder(dict):
                 space = _SPACE.search(text, at + PIECE_CHARS)
                 end = space.start() if space else end
             piece = text[at:end]
-            ids = self._encode(piece) if _NO_SPACE.search(piece) else b"".join(map(self.__getitem__, piece.split()))
+            ids = self._encode(piece) if any(sign in piece for sign in _NO_SPACE) else b"".join(map(self.__getitem__, piece.split()))
             yield np.frombuffer(ids, dtype="<u4")
             at = end
 

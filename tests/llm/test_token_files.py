@@ -53,6 +53,15 @@ def test_words_encode_like_whole_texts(monkeypatch):
         assert [int(i) for part in encoder.encode(text) for i in part] == ids
 
 
+def test_accented_and_remembered_words_skip_the_slow_path(monkeypatch):
+    monkeypatch.setattr("cinelake.llm.token_files.REMEMBERED", 8)
+    words = ["Élève***", "straße", "naïf-", "ÿ_", "über(", "one", "two", "three", "Élève***"]
+    expected, encoder = encoded(words), WordEncoder(vocabulary())
+    monkeypatch.setattr(encoder, "_encode", None)
+    assert [np.frombuffer(encoder[w], "<u4").tolist() for w in words] == expected
+    assert len(encoder) <= 4 and encoder.before
+
+
 def test_checksums_join():
     a, b = b"some bytes", bytes(range(256)) * 5
     assert join_checksums(zlib.crc32(a), zlib.crc32(b), len(b)) == zlib.crc32(a + b)
