@@ -210,12 +210,18 @@ def weekly_title_refresh_job(spark: SparkSession, source_dir: str, movie_path: s
 
 # --- model refresh ----------------------------------------------------------
 
+#: Rows that one task compares.
+ROWS_PER_TASK = 2_000_000
+
+
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """(row_count, added, removed) of a table that changed; repeated rows count each.
 
-    Equal rows are counted before they are shuffled, nulls being equal to each other.
+    Nulls are equal to each other. Most rows differ from all others of their table, so
+    they are not counted before they are shuffled, and tasks grow in number, not in size.
     """
-    both = after.withColumn("_now", F.lit(1)).unionByName(before.withColumn("_now", F.lit(-1)))
+    tasks = (before.count() + after.count()) // ROWS_PER_TASK + 1
+    both = after.withColumn("_now", F.lit(1)).unionByName(before.withColumn("_now", F.lit(-1))).repartition(tasks, *after.columns)
     rows = both.groupBy(*after.columns).agg(F.count_if(F.col("_now") > 0).alias("_rows"), F.sum("_now").alias("_change"))
     return rows.agg(*(
         F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(name)

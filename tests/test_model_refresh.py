@@ -13,6 +13,7 @@ from cinelake.plans.build import read_model_table, run_build, table_path
 from cinelake.plans.refresh import refresh_film_model, row_changes
 from cinelake.sources import Sources
 from tests.conftest import assert_same_rows, data_root
+from tests.test_plans import plan_text
 
 
 def test_changes_count_repeated_and_null_rows(spark):
@@ -22,6 +23,15 @@ def test_changes_count_repeated_and_null_rows(spark):
     assert tuple(row_changes(before.limit(0), after.limit(0)).first()) == (0, 0, 0)
 
 
+def test_changes_are_counted_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("cinelake.plans.refresh.ROWS_PER_TASK", 100)
+    before, after = (spark.range(k, k + 1000).selectExpr("id", "if(id % 2 = 0, 0.0D, -0.0D) AS v") for k in (0, 10))
+    changes = row_changes(before, after)
+    assert tuple(changes.first()) == (1000, 10, 10)
+    plan = plan_text(changes)
+    assert plan.count("hashpartitioning") == 1 and ", 21), REPARTITION_BY_NUM" in plan
+
+
 def test_refresh_equals_rebuild_and_failed_checks_keep_tables(spark, scratch):
     folder = os.path.join(data_root(), "sf0.001")
     now = Sources(spark, folder)
