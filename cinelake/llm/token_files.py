@@ -10,31 +10,33 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from cinelake.llm import rans
 from cinelake.llm.frames import source
 from cinelake.session import new_work_dir
 
-#: Words whose ids a worker remembers, at most, and the longest of them; common words are encoded once, not millions of times.
+#: Words whose ids a worker remembers, at most, of letters and of others, and the longest of them; common words are encoded once, not millions of times.
 REMEMBERED, LONGEST = 600_000, 40
 #: Texts are split into words about so many characters at a time.
-PIECE_CHARS = 1 << 20
-#: Python takes these four signs for white space, the vocabulary does not.
-_NO_SPACE = "\x1c\x1d\x1e\x1f"
+PIECE_CHARS = 1 << 22
+#: White space of the vocabulary; Python takes four more signs for it.
 _SPACE = re.compile(r"[^\S\x1c-\x1f]")
 #: Letters, accented ones in one sign each, then signs of ASCII but the apostrophe, which may join letters in a token.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
-_ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile(rf"([{_LETTERS}]*)([!-&(-/:-@\[-`{{-~]*)")
 
 GROUP_SCHEMA = (
     "part int, start long, tokens int, first_document long, doc_ids array<long>, lengths array<int>, "
@@ -45,9 +47,10 @@ GROUP_SCHEMA = (
 class WordEncoder(dict):
     """Token ids, as little-endian 32-bit numbers, of texts under a vocabulary that drops white space.
 
-    No token spans white space, so a text's ids are those of its words in a row. The
-    dictionary holds words met so far and encodes a missing one on access. When it is
-    full, it starts anew, but takes words back from before as they occur again.
+    No token spans white space, so a text's ids are those of its words in a row. Words
+    of letters, nearly all, are looked up and encoded many at a time, in columns. The
+    dictionary holds other words met so far and encodes a missing one on access. When it
+    is full, it starts anew, but takes words back from before as they occur again.
     """
 
     _loaded: dict[str, WordEncoder] = {}
@@ -57,10 +60,18 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
         self.before: dict[str, bytes] = {}
-        # The model knows letters by the signs that stand for their bytes.
-        self.bytewise = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in _ACCENTED}
+        # Small letters alone, or signs alone, need no rules of the vocabulary but its merges.
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        suffix = self.merges.model.end_of_word_suffix
+        self.ends_word[[k for token, k in self.merges.get_vocab().items() if token.endswith(suffix)]] = True
+        # Words of small letters, and the ids of each.
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        signs = "".join(sign for sign in string.punctuation if sign != "'" and sign not in special)
+        self.word_end = f"([{_LETTERS}])([{re.escape(signs)}])"
 
     @classmethod
     def named(cls, file: str) -> WordEncoder:
@@ -75,15 +86,15 @@ class WordEncoder(dict):
     def _word(self, word: str) -> bytes:
         plain = _PLAIN.fullmatch(word)
         if not plain:
-            return self._encode(word)
+            parts = _SPACE.split(word)
+            return b"".join([self[part] for part in parts]) if len(parts) > 1 else self._encode(word)
         letters, signs = plain.groups()
         small = letters.lower()
         if letters and signs:  # never in one token
             return self[small] + self[signs]
         if small != letters:
             return self[small]
-        tokens = self.model.tokenize(word if word.isascii() else word.translate(self.bytewise))
-        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        return np.array(self.merges.encode(word).ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self.before.get(word) or self._word(word)
@@ -94,6 +105,39 @@ class WordEncoder(dict):
             self[word] = ids
         return ids
 
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where the ids of these words of small letters stand in ``ids``; those of all new words are added at once."""
+        places = pc.index_in(words, self.words)
+        new = words.filter(pc.is_null(places)).dictionary_encode()
+        if len(self.words) + len(new.dictionary) > REMEMBERED and len(self.words):
+            self.words, self.ids = self.words[:0], self.ids[:0]
+            return self._places(words)
+        places = places.fill_null(-1).to_numpy().copy()
+        if len(new):
+            places[places < 0] = len(self.words) + new.indices.to_numpy()
+            text = " ".join(new.dictionary.to_numpy(zero_copy_only=False))
+            ids = np.array(self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = ids.itemsize * (np.flatnonzero(self.ends_word[ids]) + 1)
+            buffers = [None, pa.py_buffer(np.concatenate(([0], ends))), pa.py_buffer(ids)]
+            self.ids = pa.concat_arrays([self.ids, pa.Array.from_buffers(self.ids.type, len(ends), buffers)])
+            self.words = pa.concat_arrays([self.words, new.dictionary])
+        return places
+
+    def _encode_short(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; however often a word occurs in them, it is looked up once."""
+        cut = pc.replace_substring_regex(pa.array(texts, pa.large_string()), self.word_end, r"\1 \2")
+        words = pc.ascii_split_whitespace(cut)
+        found = words.flatten().dictionary_encode()
+        plain = pc.match_substring_regex(found.dictionary, f"^[{_LETTERS}]{{1,{LONGEST}}}$")
+        others = [self[word] for word in found.dictionary.filter(pc.invert(plain)).to_numpy(zero_copy_only=False)]
+        places = np.empty(len(plain), dtype=np.int64)
+        mask = plain.to_numpy(zero_copy_only=False)
+        places[mask] = self._places(pc.utf8_lower(found.dictionary.filter(plain)))
+        places[~mask] = len(self.ids) + np.arange(len(others))
+        ids = pa.concat_arrays([self.ids, pa.array(others, self.ids.type)]).take(pa.array(places[found.indices]))
+        joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type))
+        return [np.frombuffer(data, dtype="<u4") for data in joined.to_numpy(zero_copy_only=False)]
+
     def encode(self, text: str) -> Iterator[np.ndarray]:
         """The ids of a whole text, in arrays of bounded size."""
         at = 0
@@ -102,11 +146,25 @@ class WordEncoder(dict):
             if end - at > PIECE_CHARS:
                 space = _SPACE.search(text, at + PIECE_CHARS)
                 end = space.start() if space else end
-            piece = text[at:end]
-            ids = self._encode(piece) if any(sign in piece for sign in _NO_SPACE) else b"".join(map(self.__getitem__, piece.split()))
-            yield np.frombuffer(ids, dtype="<u4")
+            yield from self._encode_short([text[at:end]])
             at = end
 
+    def encode_all(self, texts: Iterable[str]) -> Iterator[Iterable[np.ndarray]]:
+        """What ``encode`` gives for each text; short texts are encoded together."""
+        short: list[str] = []
+        size = 0
+        for text in texts:
+            size += len(text)
+            if size > PIECE_CHARS:
+                yield from ([ids] for ids in self._encode_short(short))
+                short, size = [], len(text)
+            if len(text) > PIECE_CHARS:
+                yield self.encode(text)
+                size = 0
+            else:
+                short.append(text)
+        yield from ([ids] for ids in self._encode_short(short))
+
 
 class _Group:
     """Tokens on their way into one file row."""
@@ -130,8 +188,9 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, id_co
 
     ``end_id`` follows each document. A null text counts as empty. Null ids come last, and
     rows that share an id are separate documents, in the order of their texts' hashes.
-    ``vocabulary`` is a file of the tokenizers library whose tokens never span white
-    space, readable by the session's driver. Other columns are not read.
+    ``vocabulary`` is a file of the tokenizers library, readable by the session's driver,
+    whose tokens never span white space and which marks those that end a word. Other
+    columns are not read.
     """
     docs.sparkSession.sparkContext.addFile(vocabulary)
     file = os.path.basename(vocabulary)
@@ -144,9 +203,9 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, id_co
         end = np.array([end_id], dtype="<u4")
         for frame in frames:
             ids = frame["id"].astype("Int64")
-            for part, doc_id, text in zip(frame["part"], ids, frame["text"], strict=True):
+            for part, doc_id, pieces in zip(frame["part"], ids, encoder.encode_all(frame["text"]), strict=True):
                 document, begun = document + 1, False
-                for tokens in (*encoder.encode(text), end):
+                for tokens in (*pieces, end):
                     while len(tokens):
                         if group is None:
                             group, begun = _Group(part, size, document), False

@@ -62,6 +62,24 @@ def test_accented_and_remembered_words_skip_the_slow_path(monkeypatch):
     assert len(encoder) <= 4 and encoder.before
 
 
+def test_a_word_is_encoded_once_for_many_texts(monkeypatch):
+    monkeypatch.setattr("cinelake.llm.token_files.REMEMBERED", 4)
+    texts = ["One two, three: (four) x-1 five.", "", "Five six\xa0seven J\u030c eight! x-1 </s>"] * 50
+    expected, encoder, seen = encoded(texts), WordEncoder(vocabulary()), []
+    word = encoder._word
+    monkeypatch.setattr(encoder, "_word", lambda w: seen.append(w) or word(w))
+    assert [[int(i) for part in text for i in part] for text in encoder.encode_all(texts)] == expected
+    assert len(seen) < 30
+
+
+def test_texts_of_all_lengths_encode_like_whole_ones(monkeypatch):
+    monkeypatch.setattr("cinelake.llm.token_files.PIECE_CHARS", 100)
+    monkeypatch.setattr("cinelake.llm.token_files.REMEMBERED", 12)
+    rng, encoder = random.Random(5), WordEncoder(vocabulary())
+    texts = [odd_text(rng, rng.choice((0, 3, 20, 90))) for _ in range(500)]
+    assert [[int(i) for part in text for i in part] for text in encoder.encode_all(texts)] == encoded(texts)
+
+
 def test_checksums_join():
     a, b = b"some bytes", bytes(range(256)) * 5
     assert join_checksums(zlib.crc32(a), zlib.crc32(b), len(b)) == zlib.crc32(a + b)
